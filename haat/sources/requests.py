@@ -132,8 +132,19 @@ def with_body(log: DataFrame) -> DataFrame:
         "_corrupt_record", F.when(~F.col("is_json"), F.col("body")))
 
 
-def validation_error(kind: Column) -> Column:
-    """``bad_json``, ``missing_field:<name>`` (first missing field in form order) or null."""
+def _first_missing(fields: list[Field]) -> Column:
+    expr = F.lit(None).cast("string")
+    for f in reversed([f for f in fields if f.required]):
+        expr = F.when(~present(F.col("v"), f), F.lit(f"missing_field:{f.name}")).otherwise(expr)
+    return expr
+
+
+def validation_error(kind: Column | str) -> Column:
+    """``bad_json``, ``missing_field:<name>`` (first missing field in form order) or null.
+
+    With a kind name only that form's checks are built; with a column every form's."""
+    if isinstance(kind, str):
+        return F.when(~F.col("is_json"), F.lit("bad_json")).otherwise(_first_missing(FORMS[kind]))
     branches = None
     for k, fields in FORMS.items():
         first_missing = None
@@ -152,7 +163,7 @@ def commands(cat: Catalog, kind: str, log: DataFrame | None = None) -> DataFrame
     then one column per declared field (null when absent or of another JSON type)."""
     base = log if log is not None else request_log(cat, [kind])
     parsed = with_body(base.where(F.col("kind") == kind))
-    parsed = parsed.withColumn("error", validation_error(F.col("kind")))
+    parsed = parsed.withColumn("error", validation_error(kind))
     parsed = parsed.withColumn("valid", F.col("error").isNull())
     fields = FORMS[kind] + EXTRA_FIELDS.get(kind, [])
     return parsed.select("*", *[extract(F.col("v"), f).alias(f.name) for f in fields])
