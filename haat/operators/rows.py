@@ -104,3 +104,24 @@ def with_new_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[s
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     numbered = positions(new, [F.col(c) for c in order], name="__pos", bucket=bucket)
     return numbered.withColumn(id_col, (base + F.col("__pos")).cast("bigint")).drop("__pos")
+
+
+def carry_forward(df: DataFrame, key: list[str], order: list[str], value: Column, bucket: Column,
+                  name: str, inclusive: bool = True) -> DataFrame:
+    """Per key, the last non-null ``value`` at (or, with ``inclusive=False``, strictly
+    before) each row in ``order`` - a "last known value" scan.
+
+    Computed in two levels so a hot key is never one sorted partition: first within
+    (key, bucket) - ``bucket`` is a coarse value that increases with the order, such as
+    the UTC day - then each bucket takes the last value of the buckets before it from a
+    small per-(key, bucket) table."""
+    frame_end = Window.currentRow if inclusive else -1
+    b = df.withColumn("__b", bucket).withColumn("__v", value)
+    local_w = Window.partitionBy(*key, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    b = b.withColumn("__local", F.last("__v", ignorenulls=True).over(local_w))
+    per_bucket = b.groupBy(*key, "__b").agg(F.max_by("__v", F.when(F.col("__v").isNotNull(),
+                                                                   F.struct(*[F.col(c) for c in order]))).alias("__last"))
+    carry_w = Window.partitionBy(*key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("__before", F.last("__last", ignorenulls=True).over(carry_w)).drop("__last")
+    out = b.join(per_bucket, [*key, "__b"], "left")
+    return out.withColumn(name, F.coalesce("__local", "__before")).drop("__b", "__v", "__local", "__before")

@@ -26,7 +26,7 @@ def current_stock(cat: Catalog) -> DataFrame:
     batches = cat.table("stock_batches").select(
         "product_id", "is_active", "qty_kg", "cost_per_kg",
         F.aggregate("dispatches", F.lit(0).cast("decimal(20,2)"),
-                    lambda acc, d: acc + F.coalesce(d["qty_kg"], F.lit(0))).alias("dispatched"))
+                    lambda acc, d: (acc + F.coalesce(d["qty_kg"], F.lit(0))).cast("decimal(20,2)")).alias("dispatched"))
     per_product = batches.groupBy("product_id").agg(
         F.sum(F.when(F.col("is_active"), F.col("qty_kg")).otherwise(F.lit(0))).alias("active_kg"),
         F.sum("dispatched").alias("dispatched_kg"),
@@ -38,7 +38,6 @@ def current_stock(cat: Catalog) -> DataFrame:
         (F.coalesce("active_kg", F.lit(0)) - F.coalesce("dispatched_kg", F.lit(0))).alias("available_kg"),
         F.coalesce("value", F.lit(0)).alias("stock_value"),
     )
-    out = conform(out.withColumn("position", F.lit(0)), CURRENT_STOCK).drop("position")
     out = positions(out, [F.col("available_kg").desc(), F.col("product_id").asc()])
     return conform(out, CURRENT_STOCK)
 

@@ -8,6 +8,7 @@ cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,9 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # Local mode: driver and executors share this machine, so a local folder is shared.
+        configured = tempfile.mkdtemp(prefix="haat-")
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
