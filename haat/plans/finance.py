@@ -42,17 +42,35 @@ def _counted_orders(cat: Catalog, start, end) -> DataFrame:
     )
 
 
+def _orders_by_day(cat: Catalog, start, end) -> DataFrame:
+    """Per UTC day: counted orders, revenue and its splits.  Reports derive both their
+    totals and their daily rows from this one aggregate, so orders are scanned and
+    collapsed once per report."""
+    o = _counted_orders(cat, start, end)
+    amt = F.col("total_amount")
+    return o.groupBy(F.to_date("created_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        sum0(amt).alias("revenue"),
+        sum0(amt, F.col("payment_method") == "cod").alias("cod_revenue"),
+        sum0(amt, F.col("payment_method") == "upi").alias("upi_revenue"),
+        sum0(amt, F.col("status") == "delivered").alias("collected_revenue"),
+    )
+
+
+def _revenue_totals(by_day: DataFrame) -> DataFrame:
+    return by_day.agg(
+        sum0(F.col("revenue")).alias("revenue"),
+        sum0(F.col("cod_revenue")).alias("cod_revenue"),
+        sum0(F.col("upi_revenue")).alias("upi_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("order_count"),
+        sum0(F.col("collected_revenue")).alias("collected_revenue"),
+    )
+
+
 def revenue_summary(cat: Catalog, start, end) -> DataFrame:
     """Revenue of non-cancelled orders created in range, split by payment method
     (whatever the payment status), with the revenue of orders now delivered."""
-    o = _counted_orders(cat, start, end)
-    return o.agg(
-        sum0(F.col("total_amount")).alias("revenue"),
-        sum0(F.col("total_amount"), F.col("payment_method") == "cod").alias("cod_revenue"),
-        sum0(F.col("total_amount"), F.col("payment_method") == "upi").alias("upi_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
-        sum0(F.col("total_amount"), F.col("status") == "delivered").alias("collected_revenue"),
-    )
+    return _revenue_totals(_orders_by_day(cat, start, end))
 
 
 def farmer_payouts(cat: Catalog, start, end) -> DataFrame:
@@ -85,10 +103,7 @@ def expense_breakdown(cat: Catalog, start, end) -> DataFrame:
 
 def daily_revenue(cat: Catalog, start, end) -> DataFrame:
     """Order count and revenue per UTC day; days without counted orders are absent."""
-    o = _counted_orders(cat, start, end)
-    return o.groupBy(F.to_date("created_at").alias("date")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue")
-    )
+    return _orders_by_day(cat, start, end).select("date", "orders", "revenue")
 
 
 FINANCE_SUMMARY = (
@@ -111,7 +126,8 @@ def finance_summary(cat: Catalog, start=None, end=None, as_of=None) -> DataFrame
         anchor = to_instant(as_of)
         start = start or (anchor - dt.timedelta(days=30)).date()
         end = end or anchor.date()
-    rev = revenue_summary(cat, start, end)
+    days = _orders_by_day(cat, start, end)
+    rev = _revenue_totals(days)
     farm = farmer_payouts(cat, start, end).select(
         F.col("total_paid").alias("farmer_payouts"), "listings_paid")
     agent = agent_payouts(cat, start, end).select(F.col("total").alias("agent_payouts"))
@@ -119,7 +135,7 @@ def finance_summary(cat: Catalog, start=None, end=None, as_of=None) -> DataFrame
     by_cat = expense_breakdown(cat, start, end).agg(
         F.coalesce(nest([F.col("category")], F.struct("category", "total")),
                    F.array()).alias("expense_breakdown"))
-    by_day = daily_revenue(cat, start, end).agg(
+    by_day = days.agg(
         F.coalesce(nest([F.col("date")], F.struct("date", "orders", "revenue")),
                    F.array()).alias("daily_breakdown"))
     row = one_row([rev, farm, agent, exp, by_cat, by_day])

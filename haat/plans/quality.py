@@ -14,7 +14,7 @@ from haat.functions.time import day_key, ts_literal, to_instant
 from haat.operators.numbering import number_text
 from haat.sources.catalog import Catalog
 from haat.sources.schemas import TABLES
-from haat.sources.versions import write_tables
+from haat.sources.versions import read_version, write_tables
 
 MARKET_TABLES = ["veg_products", "pack_options", "agents", "app_users", "market_orders", "market_order_lines",
                  "farmer_listings", "agent_assignments", "agent_pings", "stock_batches", "expenses", "app_requests"]
@@ -272,7 +272,6 @@ def snapshot_tables(cat: Catalog, root: str, version: str, names: list[str] | No
     by UTC day) and commit the version after the last table; returns rows written."""
     tables = {n: cat.table(n) for n in (names or MARKET_TABLES)}
     write_tables(root, version, tables)
-    from haat.sources.versions import read_version
     parts = [read_version(cat.spark, root, n, version).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows") for n in tables]
     return conform(reduce(DataFrame.unionByName, parts), TABLE_COUNTS)

@@ -84,17 +84,20 @@ ITEM_FORMS: dict[str, list[Field]] = {
 }
 
 
-def json_type(value: Column) -> Column:
-    """JSON type name of a VARIANT value: number, string, boolean, array, object, null,
-    or null when absent."""
-    s = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(s == "VOID", F.lit("null"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .otherwise(F.lit("number")))
+_TYPE_TESTS = {
+    "string": lambda s: s == "STRING",
+    "boolean": lambda s: s == "BOOLEAN",
+    "array": lambda s: s.startswith("ARRAY"),
+    "object": lambda s: s.startswith("OBJECT"),
+    "number": lambda s: s.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
+}
+
+
+def is_json_type(value: Column, kind: str) -> Column:
+    """The VARIANT value exists, is not JSON null and has JSON type ``kind`` (number,
+    string, boolean, array or object).  One ``schema_of_variant`` per test keeps the
+    expression small for the optimizer and code generator."""
+    return F.coalesce(_TYPE_TESTS[kind](F.schema_of_variant(value)), F.lit(False))
 
 
 def field_value(v: Column, path: str) -> Column:
@@ -103,16 +106,16 @@ def field_value(v: Column, path: str) -> Column:
 
 def present(v: Column, f: Field) -> Column:
     """The field exists, is not JSON null, and has the declared JSON type."""
-    return F.coalesce(json_type(field_value(v, f.name)) == f.json, F.lit(False))
+    return is_json_type(field_value(v, f.name), f.json)
 
 
 def extract(v: Column, f: Field) -> Column:
-    raw = field_value(v, f.name)
+    ok = present(v, f)
     if f.spark == "variant":
-        return F.when(json_type(raw) == f.json, raw)
+        return F.when(ok, field_value(v, f.name))
     if f.spark == "date":
-        return F.when(json_type(raw) == "string", F.try_variant_get(v, f"$.{f.name}", "string").try_cast("date"))
-    return F.when(json_type(raw) == f.json, F.try_variant_get(v, f"$.{f.name}", f.spark))
+        return F.when(ok, F.try_variant_get(v, f"$.{f.name}", "string").try_cast("date"))
+    return F.when(ok, F.try_variant_get(v, f"$.{f.name}", f.spark))
 
 
 def request_log(cat: Catalog, kinds: list[str] | None = None) -> DataFrame:
@@ -207,6 +210,22 @@ def typed_commands(cat: Catalog, log: DataFrame | None = None) -> dict[str, Data
     return out
 
 
+def typed_command_table(cat: Catalog, log: DataFrame | None = None) -> DataFrame:
+    """All valid commands in one table: the log columns, ``kind`` and one struct column
+    per kind holding that kind's declared fields (null on other kinds' rows).  Written
+    partitioned by ``kind``, each partition is one typed command table, and a batch is
+    parsed once instead of once per kind."""
+    base = log if log is not None else request_log(cat)
+    parsed = with_body(base).withColumn("error", validation_error(F.col("kind"))).where(F.col("error").isNull())
+    structs = []
+    for kind, fields in FORMS.items():
+        fs = fields + EXTRA_FIELDS.get(kind, [])
+        value = F.struct(*[(F.to_json(extract(F.col("v"), f)) if f.spark == "variant" else extract(F.col("v"), f))
+                           .alias(f.name) for f in fs])
+        structs.append(F.when(F.col("kind") == kind, value).alias(kind))
+    return parsed.select("seq", "ts", "received_at", "client", "actor_id", "kind", *structs)
+
+
 def quarantine(cat: Catalog, log: DataFrame | None = None) -> DataFrame:
     """Malformed requests with their reason and the raw body."""
     base = log if log is not None else request_log(cat)

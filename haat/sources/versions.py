@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +25,27 @@ def table_path(root: str, version: str, name: str) -> str:
 
 
 def write_tables(root: str, version: str, tables: dict[str, DataFrame],
-                 day_columns: dict[str, str] | None = None) -> dict[str, str]:
+                 day_columns: dict[str, str] | None = None, parallel_writes: int = 4) -> dict[str, str]:
     """Write each table of a version, then commit it.  Large time-stamped tables are
     partitioned by the UTC day of their time column.  Returns the written paths."""
     days = DAY_COLUMNS if day_columns is None else day_columns
-    written = {}
-    spark = None
-    for name, df in tables.items():
-        spark = df.sparkSession
+
+    def write(item):
+        name, df = item
         path = table_path(root, version, name)
-        writer = df
         if name in days and days[name] in df.columns:
-            writer = df.withColumn("day", F.to_date(days[name]))
-            writer.write.mode("overwrite").partitionBy("day").parquet(path)
+            df.withColumn("day", F.to_date(days[name])).write.mode("overwrite").partitionBy("day").parquet(path)
         else:
-            writer.write.mode("overwrite").parquet(path)
-        written[name] = path
-    if spark is not None:
-        commit(spark, root, version, sorted(tables))
+            df.write.mode("overwrite").parquet(path)
+        return name, path
+
+    if not tables:
+        return {}
+    # The tables are independent Spark jobs; submitting them together lets the scheduler
+    # overlap them.  The commit row is written only after every one has finished.
+    with ThreadPoolExecutor(max_workers=min(len(tables), parallel_writes)) as pool:
+        written = dict(pool.map(write, tables.items()))
+    commit(next(iter(tables.values())).sparkSession, root, version, sorted(tables))
     return written
 
 
