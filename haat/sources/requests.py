@@ -188,14 +188,17 @@ INGEST_REQUESTS = (
 
 
 def ingest_requests(cat: Catalog, log: DataFrame | None = None) -> DataFrame:
-    """Every distinct request with its validity and, for orders and listings, item count."""
-    base = log if log is not None else request_log(cat)
+    """Every distinct request with its validity and, for orders and listings, item count.
+
+    Bodies are validated where they are read and only the narrow result is shuffled to
+    drop transport copies (copies are identical, so validating first changes nothing)."""
+    base = log if log is not None else cat.table("app_requests")
     parsed = with_body(base).withColumn("error", validation_error(F.col("kind")))
     arr_len = F.array_size(F.try_variant_get(F.col("v"), "$.items", "array<variant>"))
     out = parsed.select(
         "seq", "kind", "ts", "actor_id", F.col("error").isNull().alias("valid"), "error",
         F.when(F.col("is_json") & F.col("kind").isin("place_order", "submit_listing"), arr_len).alias("item_count"))
-    return conform(out, INGEST_REQUESTS)
+    return conform(out.dropDuplicates(["seq"]), INGEST_REQUESTS)
 
 
 def typed_commands(cat: Catalog, log: DataFrame | None = None) -> dict[str, DataFrame]:

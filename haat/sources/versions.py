@@ -34,7 +34,11 @@ def write_tables(root: str, version: str, tables: dict[str, DataFrame],
         name, df = item
         path = table_path(root, version, name)
         if name in days and days[name] in df.columns:
-            df.withColumn("day", F.to_date(days[name])).write.mode("overwrite").partitionBy("day").parquet(path)
+            # Rebalance by day before writing: each day folder gets a few files instead
+            # of one file per writing task, and adaptive execution splits a busy day
+            # over several tasks and merges quiet days.
+            dated = df.withColumn("day", F.to_date(days[name])).hint("rebalance", "day")
+            dated.write.mode("overwrite").partitionBy("day").parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         return name, path
