@@ -219,13 +219,17 @@ DAILY_FINANCE = (
 
 
 def daily_finance(cat: Catalog, start, end) -> DataFrame:
-    """The day-dated finance measures for every UTC day in range with any activity.
+    """The day-dated finance measures for every UTC day in range with any activity: a
+    day appears when some row counts toward one of its measures (a cancelled, unpaid
+    order counts toward none).
 
     Each table is reduced to per-day partial measures (one grouped aggregate per table),
     the four small per-day tables are stacked, and a final ``groupBy(day)`` adds them."""
     zero = F.lit(0).cast(MONEY)
     amt = F.col("total_amount")
-    orders = cat.rows("market_orders", on_days("created_at", start, end)).groupBy(
+    paid = (F.col("payment_status") == "paid") & F.col("payment_method").isin("cod", "upi")
+    counted = on_days("created_at", start, end) & (not_cancelled() | paid)
+    orders = cat.rows("market_orders", counted).groupBy(
         F.to_date("created_at").alias("summary_date")
     ).agg(
         count_if(not_cancelled()).alias("total_orders"),
