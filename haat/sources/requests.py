@@ -235,3 +235,15 @@ def quarantine(cat: Catalog, log: DataFrame | None = None) -> DataFrame:
     parsed = with_body(base).withColumn("error", validation_error(F.col("kind")))
     return parsed.where(F.col("error").isNotNull()).select(
         "seq", "ts", "received_at", "client", "kind", "actor_id", "body", "_corrupt_record", "error")
+
+
+def ingest_to_tables(cat: Catalog, root: str, version: str, log: DataFrame | None = None) -> DataFrame:
+    """Ingest the request log as one committed version under ``root``: the per-request
+    outcome (``requests``), the valid commands partitioned by kind (``commands``) and the
+    malformed requests with their reason (``quarantine``).  Returns the outcomes."""
+    from haat.sources.versions import read_version, write_tables
+
+    write_tables(root, version, {"requests": ingest_requests(cat, log),
+                                 "commands": typed_command_table(cat, log),
+                                 "quarantine": quarantine(cat, log)}, day_columns={})
+    return read_version(cat.spark, root, "requests", version)
