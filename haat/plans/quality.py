@@ -128,8 +128,10 @@ def constraint_violations(cat: Catalog, tables: list[str] | None = None) -> Data
             parts.append(df.select(F.col("id").cast("string").alias("row_key"), F.explode(failed).alias("x")).select(
                 F.lit(t).alias("table_name"), "row_key", "x.rule", "x.column_name", "x.value"))
         for c in UNIQUE.get(t, []):
-            dup = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-            parts.append(df.join(dup.select(c), c, "left_semi").select(
+            # One shuffle per key: rows are counted per key value with a window.
+            counted = df.where(F.col(c).isNotNull()).select(
+                "id", c, F.count(F.lit(1)).over(Window.partitionBy(c)).alias("__n"))
+            parts.append(counted.where("__n > 1").select(
                 F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("unique").alias("rule"),
                 F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
     for (t, c), (rt, rc) in REFERENCES.items():
