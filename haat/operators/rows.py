@@ -23,31 +23,36 @@ def one_row(parts: list[DataFrame]) -> DataFrame:
 
 
 def positions(df: DataFrame, order: list[Column], name: str = "position",
-              partition: list[str | Column] | None = None, bucket: Column | None = None) -> DataFrame:
-    """Add a 1-based position in ``order``.
-
-    With ``partition`` the position restarts per key.  A global position over a large
-    input is computed in two levels: rows are numbered within ``bucket`` (a coarse value
-    that sorts the same way as the leading order key, such as the day of a timestamp),
-    and each bucket is offset by the running total of the small per-bucket counts.  Without
-    a bucket the numbering runs in a single task, which is meant for bounded inputs only
-    (a fixed catalog, the agents, a top-k page)."""
-    if partition:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
+              partition: list[str] | None = None, bucket: Column | None = None) -> DataFrame:
+    """Add a 1-based position in ``order``, restarting per ``partition`` key if given.
+
+    With a ``bucket`` (a coarse value that sorts the same way as the leading order key,
+    such as the day or hour of a timestamp) the numbering is done in two levels: rows are
+    numbered within (partition, bucket), and each bucket is offset by the running total of
+    the small per-bucket counts of its partition.  No task then sorts more than one
+    bucket, however large a partition grows.  Without a bucket the numbering runs per
+    partition (or, with no partition, in a single task, which is meant for bounded inputs
+    only: a fixed catalog, the agents, a top-k page)."""
+    keys = list(partition or [])
     if bucket is None:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w))
     b = df.withColumn("__bucket", bucket)
-    counts = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    key_cols = [F.col(k) for k in keys]
+    counts = b.groupBy(*key_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     # The bucket column's direction matches the leading order key's.
     lead_desc = "DESC" in str(order[0]).upper()
     border = F.col("__bucket").desc() if lead_desc else F.col("__bucket").asc()
+    run = Window.partitionBy(*key_cols).orderBy(border) if keys else Window.orderBy(border)
     offsets = counts.withColumn(
-        "__offset",
-        F.sum("__n").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    numbered = b.withColumn("__rn", F.row_number().over(Window.partitionBy("__bucket").orderBy(*order)))
+        "__offset", F.sum("__n").over(run.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*key_cols, "__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
+    numbered = b.withColumn("__rn", F.row_number().over(Window.partitionBy(*key_cols, "__bucket").orderBy(*order)))
+    # Without partition keys the offsets are one row per bucket (per day, say): a small,
+    # bounded table, so it is broadcast.
+    offsets = offsets if keys else F.broadcast(offsets)
     return (
-        numbered.join(F.broadcast(offsets), "__bucket")
+        numbered.join(offsets, [*keys, "__bucket"])
         .withColumn(name, (F.col("__offset") + F.col("__rn")).cast("int"))
         .drop("__bucket", "__rn", "__offset")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from haat.functions.nested import conform
 from haat.functions.time import day_key, ts_literal, to_instant
 from haat.operators.numbering import number_text
+from haat.operators.rows import positions
 from haat.sources.catalog import Catalog
 from haat.sources.schemas import TABLES
 from haat.sources.versions import read_version, write_tables
@@ -161,8 +162,9 @@ DAILY_NUMBERS = "table_name string, row_id bigint, stored_number string, expecte
 def daily_numbers(cat: Catalog) -> DataFrame:
     """Recompute every stored day-sequence number (orders, listings, batches) and compare.
 
-    Expected ``n`` is the row's rank within its (table, prefix, UTC day) by time then id;
-    the window is partitioned by day, so it never sees more than a day of one table."""
+    Expected ``n`` is the row's rank within its (table, prefix, UTC day) by time then id,
+    numbered per hour and offset by the earlier hours' counts, so even the busiest day
+    is ranked in hour-sized pieces."""
     sources = [
         ("market_orders", cat.rows("market_orders").select("id", F.col("order_number").alias("num"),
                                                            F.col("created_at").alias("t")), 4),
@@ -174,7 +176,8 @@ def daily_numbers(cat: Catalog) -> DataFrame:
     parts = []
     for name, df, width in sources:
         keyed = df.withColumn("prefix", F.substring_index("num", "-", 1)).withColumn("day", day_key(F.col("t")))
-        ranked = keyed.withColumn("n", F.row_number().over(Window.partitionBy("prefix", "day").orderBy("t", "id")))
+        ranked = positions(keyed, [F.col("t"), F.col("id")], "n", partition=["prefix", "day"],
+                           bucket=F.date_trunc("hour", "t"))
         parts.append(ranked.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
                                    F.col("num").alias("stored_number"),
                                    number_text(F.col("prefix"), F.col("day"), F.col("n"), width).alias("expected_number")))
