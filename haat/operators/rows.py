@@ -103,9 +103,9 @@ def with_new_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[s
                  bucket: Column) -> DataFrame:
     """Number appended rows consecutively after the largest stored id.
 
-    Ids follow ``order``; the numbering is done per ``bucket`` (a day of the order
-    timestamp) and offset by the running per-bucket counts, so no single task sees every
-    new row."""
+    Ids follow ``order``; the numbering is done per ``bucket`` (the hour of the order
+    timestamp, say) and offset by the running per-bucket counts, so no single task sees
+    every new row."""
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     numbered = positions(new, [F.col(c) for c in order], name="__pos", bucket=bucket)
     return numbered.withColumn(id_col, (base + F.col("__pos")).cast("bigint")).drop("__pos")
