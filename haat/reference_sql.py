@@ -7,7 +7,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_statements() -> dict[str, str]:
+def reference_statements() -> dict[str, str]:
     out = {}
     for entry in resources.files("haat.plans").iterdir():
         if entry.name.endswith(".sql"):

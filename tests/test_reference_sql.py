@@ -8,10 +8,10 @@ import os
 import pytest
 
 from haat import entrypoints
-from haat.oracles import oracle_statements
+from haat.reference_sql import reference_statements
 from tests.rows import duck_connection, duck_rows, spark_rows
 
-STATEMENTS = oracle_statements()
+STATEMENTS = reference_statements()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
