@@ -130,3 +130,9 @@ def carry_forward(df: DataFrame, key: list[str], order: list[str], value: Column
     per_bucket = per_bucket.withColumn("__before", F.last("__last", ignorenulls=True).over(carry_w)).drop("__last")
     out = b.join(per_bucket, [*key, "__b"], "left")
     return out.withColumn(name, F.coalesce("__local", "__before")).drop("__b", "__v", "__local", "__before")
+
+
+def replace_rows(df: DataFrame, delete_keys: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """Delete rows by key, then insert corrected rows (columns matched by name)."""
+    kept = df.join(delete_keys.select(*key).distinct(), key, "left_anti")
+    return kept.unionByName(new.select(*df.columns))

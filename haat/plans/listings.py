@@ -105,3 +105,22 @@ def farmer_value(cat: Catalog) -> DataFrame:
     users = cat.table("app_users").select(F.col("id").alias("__uid"), "name")
     out = per_user.join(users, per_user["user_id"] == users["__uid"], "left")
     return conform(out, FARMER_VALUE)
+
+
+LISTING_DETAILS = (
+    "listing_id bigint, user_id bigint, listing_number string, status string, estimated_total decimal(10,2), "
+    "actual_total decimal(10,2), items array<struct<id:bigint,product_id:bigint,product_name:string,"
+    "estimated_qty_kg:decimal(8,2),actual_qty_kg:decimal(8,2),price_per_kg:decimal(8,2),"
+    "estimated_amount:decimal(10,2),actual_amount:decimal(10,2),quality_grade:string>>"
+)
+
+
+def listing_details(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """For each requested ``(listing_id, user_id)`` pair where the user owns the listing,
+    the listing with its full item rows ordered by item id (``[]`` when none).  Pairs
+    for someone else's listing return nothing."""
+    pairs = requests.select("listing_id", "user_id").distinct()
+    lst = cat.table("farmer_listings").withColumnRenamed("id", "listing_id")
+    owned = lst.join(pairs, ["listing_id", "user_id"], "left_semi")
+    out = owned.withColumn("items", F.coalesce(sort_array_by(F.col("items"), ["id"]), F.array()))
+    return conform(out, LISTING_DETAILS)

@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, name: str, location: str, fmt: str = "parque
     return spark.read.format(fmt).schema(schema_of(name)).load(location)
 
 
+def read_jdbc_table(spark: SparkSession, name: str, url: str, table: str, properties: dict[str, str],
+                    partition_column: str = "id", lower: int = 1, upper: int = 1, partitions: int = 1) -> DataFrame:
+    """Scan one table from a relational database, split into ``partitions`` range reads
+    on ``partition_column`` (ids start at 1), and cast it to the declared schema."""
+    from haat.functions.nested import conform
+
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties)
+    return conform(df, TABLES[name])
+
+
 class Catalog:
     """The tables of one marketplace, rooted at a folder holding ``<name>.parquet``.
 

@@ -80,3 +80,9 @@ def read_version(spark: SparkSession, root: str, name: str, version: str | None
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(table_path(root, version, name))
+
+
+def export_json(df: DataFrame, path: str) -> None:
+    """Write ``df`` as JSON lines, keeping null fields as ``null`` (Spark drops them by
+    default) and empty arrays as ``[]``."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

@@ -80,3 +80,20 @@ def test_ingest_writes_one_committed_version(spark, scratch):
     cmds = spark.read.parquet(f"{scratch}/v1/commands").where("kind = 'order_status'")
     assert [(r.seq, r.order_status.status) for r in cmds.collect()] == [(1, "confirmed")]
     assert [r.error for r in spark.read.parquet(f"{scratch}/v1/quarantine").collect()] == ["bad_json"]
+
+
+def test_listing_details_only_for_the_owner(spark):
+    from haat.plans import listings
+    from haat.operators.rows import replace_rows
+
+    listing = {"id": 5, "listing_number": "FARM-20240110-0001", "user_id": 7, "farmer_name": "F", "farmer_mobile": "1",
+               "village": "V", "district": "D", "estimated_total": D(10), "status": "pending",
+               "payment_method": "upi", "payment_status": "pending", "created_at": ts("2024-01-10 01:00:00"),
+               "updated_at": ts("2024-01-10 01:00:00"), "items": None}
+    cat = catalog(spark, farmer_listings=[listing])
+    asks = spark.createDataFrame([(5, 7), (5, 8), (6, 7)], "listing_id bigint, user_id bigint")
+    got = listings.listing_details(cat, asks).collect()
+    assert [(r.listing_id, r.user_id, r.items) for r in got] == [(5, 7, [])]
+    fixed = replace_rows(cat.table("farmer_listings"), spark.createDataFrame([(5,)], "id bigint"),
+                         cat.table("farmer_listings").withColumn("status", F.lit("cancelled")), ["id"])
+    assert [(r.id, r.status) for r in fixed.collect()] == [(5, "cancelled")]
