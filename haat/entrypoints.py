@@ -166,3 +166,8 @@ def stream_job_updates(spark, root):
 def stream_request_ingest(spark, root):
     from haat.streaming.ingest import stream_request_ingest as run
     return run(spark, os.path.join(root, "app_requests.parquet"), work_dir(spark, "request_ingest"))
+
+
+def stream_flag_rate_limited(spark, root):
+    from haat.streaming.ratelimit import stream_flag_rate_limited as run
+    return run(spark, os.path.join(root, "app_requests.parquet"), work_dir(spark, "rate_limit"))
