@@ -171,3 +171,8 @@ def stream_request_ingest(spark, root):
 def stream_flag_rate_limited(spark, root):
     from haat.streaming.ratelimit import stream_flag_rate_limited as run
     return run(spark, os.path.join(root, "app_requests.parquet"), work_dir(spark, "rate_limit"))
+
+
+def stream_otp_outcomes(spark, root):
+    from haat.streaming.otp import stream_otp_outcomes as run
+    return run(spark, os.path.join(root, "app_requests.parquet"), work_dir(spark, "otp_outcomes"))
