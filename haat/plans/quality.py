@@ -14,7 +14,6 @@ from haat.functions.time import day_key, ts_literal, to_instant
 from haat.operators.numbering import number_text
 from haat.operators.rows import positions
 from haat.sources.catalog import Catalog
-from haat.sources.schemas import TABLES
 from haat.sources.versions import read_version, write_tables
 
 MARKET_TABLES = ["veg_products", "pack_options", "agents", "app_users", "market_orders", "market_order_lines",
