@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from haat.plans import (accounts, agents, customers, finance, hub, inventory, jobs, listing_changes, listings,
                         logins, orders, ordering, products, quality)
 from haat.functions.nested import conform
+from haat.operators.changes import Changes
 from haat.session import work_dir
 from haat.sources import requests as rq
 from haat.sources.catalog import Catalog
@@ -30,6 +31,12 @@ def _cat(spark: SparkSession, root: str) -> Catalog:
     return Catalog(spark, root)
 
 
+def _commit(spark: SparkSession, job: str, changes: Changes) -> DataFrame:
+    """Write a job's changed tables, new rows and refused requests as one version; return its report."""
+    changes.write(work_dir(spark, job), MONTH_END)
+    return changes.result
+
+
 # Finance
 def finance_summary(spark, root): return finance.finance_summary(_cat(spark, root), MONTH_START, MONTH_END)
 def revenue_summary(spark, root): return finance.revenue_summary(_cat(spark, root), MONTH_START, MONTH_END)
@@ -41,7 +48,7 @@ def daily_revenue(spark, root): return finance.daily_revenue(_cat(spark, root),
 def finance_today(spark, root): return finance.finance_today(_cat(spark, root), AS_OF)
 def admin_dashboard(spark, root): return finance.admin_dashboard(_cat(spark, root), AS_OF)
 def expense_ledger(spark, root): return finance.expense_ledger(_cat(spark, root), None, MONTH_END)
-def record_expenses(spark, root): return hub.record_expenses(_cat(spark, root)).result
+def record_expenses(spark, root): return _commit(spark, "record_expenses", hub.record_expenses(_cat(spark, root)))
 
 
 def daily_finance_snapshot(spark, root):
@@ -60,30 +67,30 @@ def agent_leaderboard(spark, root): return agents.agent_leaderboard(_cat(spark,
 def agent_dashboard(spark, root): return agents.agent_dashboard(_cat(spark, root), AS_OF)
 def latest_locations(spark, root): return agents.latest_locations(_cat(spark, root).table("agent_pings"))
 def agent_daily_track(spark, root): return agents.agent_daily_track(_cat(spark, root).table("agent_pings"))
-def assign_agents(spark, root): return jobs.assign_agents(_cat(spark, root)).result
-def apply_job_events(spark, root): return jobs.apply_job_events(_cat(spark, root)).result
-def settle_deliveries(spark, root): return jobs.settle_deliveries(_cat(spark, root)).result
-def settle_pickups(spark, root): return jobs.settle_pickups(_cat(spark, root)).result
-def match_agents(spark, root): return jobs.match_agents(_cat(spark, root)).result
+def assign_agents(spark, root): return _commit(spark, "assign_agents", jobs.assign_agents(_cat(spark, root)))
+def apply_job_events(spark, root): return _commit(spark, "apply_job_events", jobs.apply_job_events(_cat(spark, root)))
+def settle_deliveries(spark, root): return _commit(spark, "settle_deliveries", jobs.settle_deliveries(_cat(spark, root)))
+def settle_pickups(spark, root): return _commit(spark, "settle_pickups", jobs.settle_pickups(_cat(spark, root)))
+def match_agents(spark, root): return _commit(spark, "match_agents", jobs.match_agents(_cat(spark, root)))
 
 
 # Listings
-def submit_listings(spark, root): return listing_changes.submit_listings(_cat(spark, root)).result
+def submit_listings(spark, root): return _commit(spark, "submit_listings", listing_changes.submit_listings(_cat(spark, root)))
 def search_listings(spark, root): return listings.search_listings(_cat(spark, root), status="paid", district="hul")
 def listings_with_items(spark, root): return listings.listings_with_items(_cat(spark, root))
 def farmer_payout_tracker(spark, root): return listings.farmer_payout_tracker(_cat(spark, root))
-def update_listings(spark, root): return listing_changes.update_listings(_cat(spark, root)).result
-def pay_listings(spark, root): return listing_changes.pay_listings(_cat(spark, root)).result
+def update_listings(spark, root): return _commit(spark, "update_listings", listing_changes.update_listings(_cat(spark, root)))
+def pay_listings(spark, root): return _commit(spark, "pay_listings", listing_changes.pay_listings(_cat(spark, root)))
 def farmer_value(spark, root): return listings.farmer_value(_cat(spark, root))
 
 
 # Orders and customers
-def place_orders(spark, root): return ordering.place_orders(_cat(spark, root)).result
+def place_orders(spark, root): return _commit(spark, "place_orders", ordering.place_orders(_cat(spark, root)))
 def price_order_lines(spark, root): return ordering.price_order_lines(_cat(spark, root))
 def search_orders(spark, root): return orders.search_orders(_cat(spark, root), status="delivered", city="hul")
 def order_details(spark, root): return orders.order_details(_cat(spark, root))
 def customer_orders(spark, root): return orders.customer_orders(_cat(spark, root))
-def apply_order_status(spark, root): return ordering.apply_order_status(_cat(spark, root)).result
+def apply_order_status(spark, root): return _commit(spark, "apply_order_status", ordering.apply_order_status(_cat(spark, root)))
 def customer_value(spark, root): return orders.customer_value(_cat(spark, root), None, 100)
 def notification_text(spark, root): return orders.notification_text(_cat(spark, root))
 def notification_feed(spark, root): return orders.notification_feed(_cat(spark, root))
@@ -101,9 +108,9 @@ def preferred_address(spark, root): return customers.preferred_address(_cat(spar
 def address_book(spark, root): return customers.address_book(_cat(spark, root))
 def user_profiles(spark, root): return customers.user_profiles(_cat(spark, root))
 def contact_cleanup(spark, root): return customers.contact_cleanup(_cat(spark, root))
-def update_profiles(spark, root): return accounts.update_profiles(_cat(spark, root)).result
-def apply_address_changes(spark, root): return accounts.apply_address_changes(_cat(spark, root)).result
-def upsert_users_from_logins(spark, root): return accounts.upsert_users_from_logins(_cat(spark, root)).result
+def update_profiles(spark, root): return _commit(spark, "update_profiles", accounts.update_profiles(_cat(spark, root)))
+def apply_address_changes(spark, root): return _commit(spark, "apply_address_changes", accounts.apply_address_changes(_cat(spark, root)))
+def upsert_users_from_logins(spark, root): return _commit(spark, "upsert_users_from_logins", accounts.upsert_users_from_logins(_cat(spark, root)))
 def normalize_mobiles(spark, root): return accounts.normalize_mobiles(_cat(spark, root))
 def address_from_geocode(spark, root): return accounts.address_from_geocode(_cat(spark, root))
 
@@ -118,13 +125,13 @@ def cart_totals(spark, root): return ordering.cart_totals(_cat(spark, root))
 def current_stock(spark, root): return inventory.current_stock(_cat(spark, root))
 def low_stock(spark, root): return inventory.low_stock(_cat(spark, root), 20)
 def inventory_batches(spark, root): return inventory.inventory_batches(_cat(spark, root))
-def receive_inventory(spark, root): return hub.receive_inventory(_cat(spark, root)).result
+def receive_inventory(spark, root): return _commit(spark, "receive_inventory", hub.receive_inventory(_cat(spark, root)))
 def supply_demand_by_product(spark, root): return inventory.supply_demand_by_product(_cat(spark, root))
 def demand_forecast(spark, root): return inventory.demand_forecast(_cat(spark, root), MONTH_END)
 
 
 # Logins and requests
-def ingest_requests(spark, root): return rq.ingest_requests(_cat(spark, root))
+def ingest_requests(spark, root): return rq.ingest_to_tables(_cat(spark, root), work_dir(spark, "ingest"), MONTH_END)
 def flag_rate_limited(spark, root): return logins.flag_rate_limited(_cat(spark, root))
 def otp_outcomes(spark, root): return logins.otp_outcomes(_cat(spark, root))
 def live_otp_sessions(spark, root): return logins.live_otp_sessions(_cat(spark, root), "2024-01-31 12:00:00")

@@ -73,16 +73,18 @@ def search_products(cat: Catalog, text: str = "", category_id: int | None = 0) -
     return conform(rows.where(hit), SEARCH_PRODUCTS)
 
 
-# Keyword -> picture shown beside a product in the shop, checked in this order against
-# the lower-cased product name; a name matching none shows the default.
+# Part of the plant that a product is, by a word of its lower-cased name.
 PRODUCT_TAG_KEYWORDS: list[tuple[str, str]] = [
-    ("tomato", "🍅"), ("onion", "🧅"), ("potato", "🥔"), ("carrot", "🥕"), ("spinach", "🥬"),
-    ("coriander", "🌿"), ("fenugreek", "🌿"), ("methi", "🌿"), ("capsicum", "🫑"),
-    ("brinjal", "🍆"), ("beetroot", "🩺"), ("green chilli", "🌶️"), ("bottle gourd", "🥒"),
-    ("bitter gourd", "🫛"), ("ridge gourd", "🥒"), ("cluster beans", "🫘"),
-    ("broad beans", "🫘"), ("green peas", "🟢"), ("drumstick", "🥢"),
+    *((word, "leafy") for word in ("cabbage", "fenugreek", "lettuce", "spinach")),
+    *((word, "herb") for word in ("coriander", "mint")),
+    *((word, "root") for word in ("beetroot", "carrot", "ginger", "radish", "yam")),
+    *((word, "tuber") for word in ("potato",)),
+    *((word, "bulb") for word in ("garlic", "onion")),
+    *((word, "gourd") for word in ("cucumber", "gourd", "pumpkin")),
+    *((word, "pod") for word in ("beans", "drumstick", "okra", "peas")),
+    *((word, "fruit") for word in ("banana", "brinjal", "capsicum", "chilli", "lemon", "tomato")),
 ]
-PRODUCT_TAG_DEFAULT = "🥦"
+PRODUCT_TAG_DEFAULT = "vegetable"
 
 PRODUCT_TAGS = "id bigint, name string, keyword string, tag string"
 

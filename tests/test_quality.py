@@ -64,11 +64,11 @@ def test_insert_new_keys_keeps_the_first_unseen(spark):
 
 
 def test_product_tags_take_the_first_listed_keyword(spark):
-    names = ["Green Chilli (Hot)", "ONION red", "Bitter Gourd", "Yam"]
+    names = ["Green Chilli (Hot)", "ONION red", "Bitter Gourd", "Celery"]
     rows = [dict(PRODUCT, id=i + 1, name=n) for i, n in enumerate(names)]
     got = {r.name: (r.keyword, r.tag) for r in products.product_tags(catalog(spark, veg_products=rows)).collect()}
-    assert got == {"Green Chilli (Hot)": ("green chilli", "🌶️"), "ONION red": ("onion", "🧅"),
-                   "Bitter Gourd": ("bitter gourd", "🫛"), "Yam": (None, "🥦")}
+    assert got == {"Green Chilli (Hot)": ("chilli", "fruit"), "ONION red": ("onion", "bulb"),
+                   "Bitter Gourd": ("gourd", "gourd"), "Celery": (None, "vegetable")}
 
 
 def test_ingest_writes_one_committed_version(spark, scratch):
