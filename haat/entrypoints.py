@@ -20,7 +20,7 @@ from haat.operators.changes import Changes
 from haat.session import work_dir
 from haat.sources import requests as rq
 from haat.sources.catalog import Catalog
-from haat.sources.versions import write_tables
+from haat.sources.versions import read_version, write_tables
 
 MONTH_START, MONTH_END = "2024-01-01", "2024-01-31"
 AS_OF = "2024-01-31 23:59:59"
@@ -56,10 +56,12 @@ def daily_finance_snapshot(spark, root):
     rows = finance.daily_finance(_cat(spark, root), SPAN_START, MONTH_END)
     out = work_dir(spark, "daily_finance")
     write_tables(out, MONTH_END, {"daily_finance": rows}, {"daily_finance": "summary_date"})
-    from haat.sources.versions import read_version
     return conform(read_version(spark, out, "daily_finance").drop("day"), finance.DAILY_FINANCE)
 
 
+def daily_finance_by_zone(spark, root): return finance.daily_finance_by_zone(_cat(spark, root), SPAN_START, MONTH_END)
+
+
 # Agents and jobs
 def agent_jobs(spark, root): return agents.agent_jobs(_cat(spark, root))
 def agent_earnings(spark, root): return agents.agent_earnings(_cat(spark, root), "week", AS_OF)
@@ -73,6 +75,9 @@ def settle_deliveries(spark, root): return _commit(spark, "settle_deliveries", j
 def settle_pickups(spark, root): return _commit(spark, "settle_pickups", jobs.settle_pickups(_cat(spark, root)))
 def match_agents(spark, root): return _commit(spark, "match_agents", jobs.match_agents(_cat(spark, root)))
 
+def agent_payout_ledger(spark, root): return agents.agent_payout_ledger(_cat(spark, root))
+def replace_rows(spark, root): return _commit(spark, "correct_mobiles", agents.correct_mobiles(_cat(spark, root)))
+
 
 # Listings
 def submit_listings(spark, root): return _commit(spark, "submit_listings", listing_changes.submit_listings(_cat(spark, root)))
@@ -81,6 +86,8 @@ def listings_with_items(spark, root): return listings.listings_with_items(_cat(s
 def farmer_payout_tracker(spark, root): return listings.farmer_payout_tracker(_cat(spark, root))
 def update_listings(spark, root): return _commit(spark, "update_listings", listing_changes.update_listings(_cat(spark, root)))
 def pay_listings(spark, root): return _commit(spark, "pay_listings", listing_changes.pay_listings(_cat(spark, root)))
+def farmer_payout_audit(spark, root): return listings.farmer_payout_audit(_cat(spark, root))
+def listing_details(spark, root): return listings.listing_details(_cat(spark, root))
 def farmer_value(spark, root): return listings.farmer_value(_cat(spark, root))
 
 
@@ -94,12 +101,20 @@ def apply_order_status(spark, root): return _commit(spark, "apply_order_status",
 def customer_value(spark, root): return orders.customer_value(_cat(spark, root), None, 100)
 def notification_text(spark, root): return orders.notification_text(_cat(spark, root))
 def notification_feed(spark, root): return orders.notification_feed(_cat(spark, root))
+def buyer_retention(spark, root): return orders.buyer_retention(_cat(spark, root))
 def status_labels(spark, root): return orders.status_labels(_cat(spark, root))
 def format_inr(spark, root): return orders.format_inr(_cat(spark, root))
 def approx_daily_buyers(spark, root): return orders.approx_daily_buyers(_cat(spark, root))
 def order_value_quantiles(spark, root): return orders.order_value_quantiles(_cat(spark, root))
 
 
+def admin_notifications(spark, root):
+    """Write every notice as a table and return it."""
+    out = work_dir(spark, "notifications")
+    write_tables(out, MONTH_END, {"notifications": orders.admin_notifications(_cat(spark, root))})
+    return read_version(spark, out, "notifications", MONTH_END)
+
+
 def export_order_documents(spark, root):
     return orders.export_order_documents(_cat(spark, root), os.path.join(work_dir(spark, "order_documents"), "json"))
 
@@ -127,6 +142,7 @@ def low_stock(spark, root): return inventory.low_stock(_cat(spark, root), 20)
 def inventory_batches(spark, root): return inventory.inventory_batches(_cat(spark, root))
 def receive_inventory(spark, root): return _commit(spark, "receive_inventory", hub.receive_inventory(_cat(spark, root)))
 def supply_demand_by_product(spark, root): return inventory.supply_demand_by_product(_cat(spark, root))
+def product_margin(spark, root): return inventory.product_margin(_cat(spark, root))
 def demand_forecast(spark, root): return inventory.demand_forecast(_cat(spark, root), MONTH_END)
 
 
@@ -134,6 +150,7 @@ def demand_forecast(spark, root): return inventory.demand_forecast(_cat(spark, r
 def ingest_requests(spark, root): return rq.ingest_to_tables(_cat(spark, root), work_dir(spark, "ingest"), MONTH_END)
 def flag_rate_limited(spark, root): return logins.flag_rate_limited(_cat(spark, root))
 def otp_outcomes(spark, root): return logins.otp_outcomes(_cat(spark, root))
+def login_funnel(spark, root): return logins.login_funnel(_cat(spark, root))
 def live_otp_sessions(spark, root): return logins.live_otp_sessions(_cat(spark, root), "2024-01-31 12:00:00")
 
 

@@ -35,3 +35,11 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
     schema = StructType.fromDDL(ddl)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def whole_rows(df: DataFrame, ddl: str) -> DataFrame:
+    """Like ``conform``, with null for every declared column that ``df`` lacks."""
+    from pyspark.sql.types import StructType
+
+    missing = {f.name: F.lit(None) for f in StructType.fromDDL(ddl).fields if f.name not in df.columns}
+    return conform(df.withColumns(missing) if missing else df, ddl)

@@ -22,40 +22,34 @@ def one_row(parts: list[DataFrame]) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
-def positions(df: DataFrame, order: list[Column], name: str = "position",
-              partition: list[str] | None = None, bucket: Column | None = None) -> DataFrame:
+def time_pieces(ts: str) -> list[Column]:
+    """Pieces of a timestamp for numbering rows in time order: its seconds."""
+    return [F.date_trunc("second", ts)]
+
+
+def positions(df: DataFrame, order: list[Column], name: str = "position", partition: list[str] | None = None,
+              pieces: list[Column] | None = None, descending: bool = False) -> DataFrame:
     """Add a 1-based position in ``order``, restarting per ``partition`` key if given.
 
-    With a ``bucket`` (a coarse value that sorts the same way as the leading order key,
-    such as the day or hour of a timestamp) the numbering is done in two levels: rows are
-    numbered within (partition, bucket), and each bucket is offset by the running total of
-    the small per-bucket counts of its partition.  No task then sorts more than one
-    bucket, however large a partition grows.  Without a bucket the numbering runs per
-    partition (or, with no partition, in a single task, which is meant for bounded inputs
-    only: a fixed catalog, the agents, a top-k page)."""
+    ``pieces`` are values that sort as the leading order keys do (``descending`` if those
+    do), such as the second of a timestamp.  Rows are then numbered within their piece and
+    each piece starts after the rows of the pieces before it.  No task sorts more rows than
+    one piece holds; the counts of all pieces go through one task per partition key, so
+    pieces should follow time, not the number of rows.  Without pieces the numbering runs
+    per partition (or, with no partition, in a single task, which is meant for bounded
+    inputs only: a fixed catalog, the agents, a top-k page)."""
     keys = list(partition or [])
-    if bucket is None:
+    if not pieces:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.withColumn(name, F.row_number().over(w))
-    b = df.withColumn("__bucket", bucket)
-    key_cols = [F.col(k) for k in keys]
-    counts = b.groupBy(*key_cols, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    # The bucket column's direction matches the leading order key's.
-    lead_desc = "DESC" in str(order[0]).upper()
-    border = F.col("__bucket").desc() if lead_desc else F.col("__bucket").asc()
-    run = Window.partitionBy(*key_cols).orderBy(border) if keys else Window.orderBy(border)
-    offsets = counts.withColumn(
-        "__offset", F.sum("__n").over(run.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*key_cols, "__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    numbered = b.withColumn("__rn", F.row_number().over(Window.partitionBy(*key_cols, "__bucket").orderBy(*order)))
-    # Without partition keys the offsets are one row per bucket (per day, say): a small,
-    # bounded table, so it is broadcast.
-    offsets = offsets if keys else F.broadcast(offsets)
-    return (
-        numbered.join(offsets, [*keys, "__bucket"])
-        .withColumn(name, (F.col("__offset") + F.col("__rn")).cast("int"))
-        .drop("__bucket", "__rn", "__offset")
-    )
+    names = [f"__piece{i}" for i in range(len(pieces))]
+    cut = df.withColumns(dict(zip(names, pieces)))
+    before = Window.partitionBy(*keys).orderBy(*[F.col(n).desc() if descending else F.col(n).asc() for n in names])
+    starts = cut.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("__n")).select(*keys, *names, F.coalesce(
+        F.sum("__n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__start"))
+    within = Window.partitionBy(*keys, *names).orderBy(*order)
+    return cut.withColumn("__in_piece", F.row_number().over(within)).join(starts, keys + names).withColumn(
+        name, F.col("__start") + F.col("__in_piece")).drop(*names, "__in_piece", "__start")
 
 
 def top(df: DataFrame, order: list[Column], limit: int, offset: int = 0, name: str = "position") -> DataFrame:
@@ -100,15 +94,12 @@ def _first_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 
 
 def with_new_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str],
-                 bucket: Column) -> DataFrame:
-    """Number appended rows consecutively after the largest stored id.
-
-    Ids follow ``order``; the numbering is done per ``bucket`` (the hour of the order
-    timestamp, say) and offset by the running per-bucket counts, so no single task sees
-    every new row."""
+                 pieces: list[Column]) -> DataFrame:
+    """Number appended rows consecutively after the largest stored id, in ``order``.
+    ``pieces`` split the numbering as in ``positions``.  ``new_row`` counts the new rows from 1."""
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    numbered = positions(new, [F.col(c) for c in order], name="__pos", bucket=bucket)
-    return numbered.withColumn(id_col, (base + F.col("__pos")).cast("bigint")).drop("__pos")
+    numbered = positions(new, [F.col(c) for c in order], name="new_row", pieces=pieces)
+    return numbered.withColumn(id_col, (base + F.col("new_row")).cast("bigint"))
 
 
 def carry_forward(df: DataFrame, key: list[str], order: list[str], value: Column, bucket: Column,

@@ -9,13 +9,14 @@ task, a single tiny final step).  Single-row reports are assembled with ``one_ro
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haat.functions.nested import conform, nest
 from haat.functions.time import dates_between, on_day, on_days, since, to_day, to_instant
-from haat.operators.rows import one_row, positions
+from haat.operators.rows import latest_per_key, one_row, positions
 from haat.sources.catalog import Catalog
 
 MONEY = "decimal(20,2)"
@@ -221,51 +222,78 @@ DAILY_FINANCE = (
 def daily_finance(cat: Catalog, start, end) -> DataFrame:
     """The day-dated finance measures for every UTC day in range with any activity: a
     day appears when some row counts toward one of its measures (a cancelled, unpaid
-    order counts toward none).
+    order counts toward none)."""
+    jobs = cat.table("agent_assignments")
+    return conform(_daily_measures(
+        cat.rows("market_orders", _counted_orders(start, end)), cat.table("farmer_listings"), jobs,
+        cat.table("expenses"), start, end, []), DAILY_FINANCE)
 
-    Each table is reduced to per-day partial measures (one grouped aggregate per table),
-    the four small per-day tables are stacked, and a final ``groupBy(day)`` adds them."""
+
+def _counted_orders(start, end) -> Column:
+    paid = (F.col("payment_status") == "paid") & F.col("payment_method").isin("cod", "upi")
+    return on_days("created_at", start, end) & (not_cancelled() | paid)
+
+
+def _daily_measures(orders: DataFrame, listings: DataFrame, jobs: DataFrame, expenses: DataFrame, start, end,
+                    by: list[str]) -> DataFrame:
+    """Finance measures per UTC day and the columns ``by``, which every table has.
+
+    Each table is reduced to partial measures (one grouped aggregate per table), the small
+    results are stacked, and a final grouping adds them."""
     zero = F.lit(0).cast(MONEY)
     amt = F.col("total_amount")
-    paid = (F.col("payment_status") == "paid") & F.col("payment_method").isin("cod", "upi")
-    counted = on_days("created_at", start, end) & (not_cancelled() | paid)
-    orders = cat.rows("market_orders", counted).groupBy(
-        F.to_date("created_at").alias("summary_date")
-    ).agg(
-        count_if(not_cancelled()).alias("total_orders"),
-        sum0(amt, not_cancelled()).alias("order_revenue"),
-        sum0(amt, (F.col("payment_status") == "paid") & (F.col("payment_method") == "cod")).alias("cod_collected"),
-        sum0(amt, (F.col("payment_status") == "paid") & (F.col("payment_method") == "upi")).alias("upi_received"),
-        F.count(F.lit(1)).alias("__rows"),
-    )
-    lst = cat.table("farmer_listings")
-    paid = lst.where(on_days("paid_at", start, end)).groupBy(
-        F.to_date("paid_at").alias("summary_date")
-    ).agg(sum0(F.col("actual_total")).alias("farmer_payouts"), F.count(F.lit(1)).alias("__rows"))
-    created = lst.where(on_days("created_at", start, end)).groupBy(
-        F.to_date("created_at").alias("summary_date")
-    ).agg(F.count(F.lit(1)).alias("farmer_listings"), F.count(F.lit(1)).alias("__rows"))
-    agent = cat.table("agent_assignments").where(
-        (F.col("status") == "delivered") & on_days("delivered_at", start, end)
-    ).groupBy(F.to_date("delivered_at").alias("summary_date")).agg(
-        sum0(F.col("earning_amount")).alias("agent_payouts"), F.count(F.lit(1)).alias("__rows"))
-    exp = cat.table("expenses").where(dates_between("expense_date", start, end)).groupBy(
-        F.col("expense_date").alias("summary_date")
-    ).agg(sum0(F.col("amount")).alias("total_expenses"), F.count(F.lit(1)).alias("__rows"))
-    stacked = orders
-    for part in (paid, created, agent, exp):
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    money = ["order_revenue", "farmer_payouts", "agent_payouts", "total_expenses",
-             "cod_collected", "upi_received"]
+
+    def per_day(df: DataFrame, day: Column, *measures: Column) -> DataFrame:
+        return df.groupBy(day.alias("summary_date"), *by).agg(*measures)
+
+    parts = [
+        per_day(orders, F.to_date("created_at"),
+                count_if(not_cancelled()).alias("total_orders"),
+                sum0(amt, not_cancelled()).alias("order_revenue"),
+                sum0(amt, (F.col("payment_status") == "paid") & (F.col("payment_method") == "cod")).alias("cod_collected"),
+                sum0(amt, (F.col("payment_status") == "paid") & (F.col("payment_method") == "upi")).alias("upi_received")),
+        per_day(listings.where(on_days("paid_at", start, end)), F.to_date("paid_at"),
+                sum0(F.col("actual_total")).alias("farmer_payouts")),
+        per_day(listings.where(on_days("created_at", start, end)), F.to_date("created_at"),
+                F.count(F.lit(1)).alias("farmer_listings")),
+        per_day(jobs.where((F.col("status") == "delivered") & on_days("delivered_at", start, end)), F.to_date("delivered_at"),
+                sum0(F.col("earning_amount")).alias("agent_payouts")),
+        per_day(expenses.where(dates_between("expense_date", start, end)), F.col("expense_date"),
+                sum0(F.col("amount")).alias("total_expenses")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    money = ["order_revenue", "farmer_payouts", "agent_payouts", "total_expenses", "cod_collected", "upi_received"]
     counts = ["total_orders", "farmer_listings"]
-    day = stacked.groupBy("summary_date").agg(
+    day = stacked.groupBy("summary_date", *by).agg(
         *[F.coalesce(F.sum(c), zero).cast(MONEY).alias(c) for c in money],
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
     profit = (F.col("order_revenue") - F.col("farmer_payouts") - F.col("agent_payouts")
               - F.col("total_expenses"))
-    day = day.withColumn("gross_profit", profit).withColumn("net_profit", profit)
-    return conform(day, DAILY_FINANCE)
+    return day.withColumn("gross_profit", profit).withColumn("net_profit", profit)
+
+
+DAILY_FINANCE_BY_ZONE = DAILY_FINANCE.replace("summary_date date,", "summary_date date, zone string,")
+
+
+def daily_finance_by_zone(cat: Catalog, start, end) -> DataFrame:
+    """The daily finance measures split by hub zone.
+
+    A job counts in its agent's zone; an order or a listing in that of the agent on its
+    latest job.  Whatever has no such agent, and every expense, counts where the zone is
+    null, so a day's zones add up to the day."""
+    zones = cat.table("agents").select(F.col("id").alias("agent_id"), "zone")
+    jobs = cat.table("agent_assignments")
+
+    def placed(df: DataFrame, ref: str) -> DataFrame:
+        last = latest_per_key(jobs.where(F.col(ref).isNotNull()), [ref], ["assigned_at", "id"], ["agent_id"])
+        return df.join(last.join(zones, "agent_id").select(F.col(ref).alias("id"), "zone"), "id", "left")
+
+    measures = _daily_measures(
+        placed(cat.rows("market_orders", _counted_orders(start, end)), "order_id"),
+        placed(cat.table("farmer_listings"), "listing_id"), jobs.join(zones, "agent_id", "left"),
+        cat.table("expenses").withColumn("zone", F.lit(None).cast("string")), start, end, ["zone"])
+    return conform(measures, DAILY_FINANCE_BY_ZONE)
 
 
 EXPENSE_LEDGER = (
@@ -281,5 +309,5 @@ def expense_ledger(cat: Catalog, start=None, end=None, as_of=None) -> DataFrame:
     start_day = to_day(start) if start is not None else end_day - dt.timedelta(days=7)
     e = cat.table("expenses").where(dates_between("expense_date", start_day, end_day))
     ranked = positions(e, [F.col("expense_date").desc(), F.col("id").desc()],
-                       bucket=F.col("expense_date"))
+                       pieces=[F.col("expense_date"), F.floor(F.col("id") / 100_000)], descending=True)
     return conform(ranked, EXPENSE_LEDGER)

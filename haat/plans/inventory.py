@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haat.functions.nested import conform
-from haat.operators.rows import positions
+from haat.operators.rows import positions, time_pieces
 from haat.sources.catalog import Catalog
 
 CURRENT_STOCK = (
@@ -65,7 +65,7 @@ def inventory_batches(cat: Catalog) -> DataFrame:
         F.col("id").alias("__pid"), F.col("name").alias("product_name"), "name_kannada")
     out = batches.join(prods, batches["product_id"] == prods["__pid"], "inner")
     out = positions(out, [F.col("received_at").desc(), F.col("id").desc()],
-                    bucket=F.to_date("received_at"))
+                    pieces=time_pieces("received_at"), descending=True)
     return conform(out, INVENTORY_BATCHES)
 
 
@@ -150,3 +150,34 @@ def demand_forecast(cat: Catalog, as_of=None, window_days: int = 28) -> DataFram
     ).withColumn("trend", trend)
     out = out.withColumn("forecast_kg", F.col("recent_daily_kg") * F.col("trend") * F.lit(7))
     return conform(out, DEMAND_FORECAST)
+
+
+PRODUCT_MARGIN = (
+    "product_id bigint, month date, name string, sold_kg decimal(20,2), revenue decimal(20,2), "
+    "cost_per_kg double, margin double, margin_share double"
+)
+
+
+def product_margin(cat: Catalog) -> DataFrame:
+    """Per product and month with sales: kilograms, revenue and the margin over the average
+    cost of all stock received up to the end of that month.
+
+    Sales and receipts are reduced per product and month first; the running totals then go
+    over one row per month."""
+    orders = cat.rows("market_orders", F.col("status") != "cancelled").select(
+        F.col("id").alias("order_id"), F.to_date(F.date_trunc("month", "created_at")).alias("month"))
+    sold = cat.rows("market_order_lines").join(orders, "order_id").groupBy("product_id", "month").agg(
+        F.sum("quantity_kg").alias("sold_kg"), F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    received = cat.table("stock_batches").groupBy(
+        "product_id", F.to_date(F.date_trunc("month", "received_at")).alias("month")).agg(
+        F.sum("total_cost").alias("cost"), F.sum("qty_kg").alias("kg"))
+    months = sold.unionByName(received, allowMissingColumns=True).groupBy("product_id", "month").agg(
+        *[F.max(c).alias(c) for c in ("sold_kg", "revenue", "lines", "cost", "kg")])
+    so_far = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kg = F.sum("kg").over(so_far).cast("double")
+    out = months.withColumn("cost_per_kg", F.when(kg != 0, F.sum("cost").over(so_far).cast("double") / kg)).where("lines > 0")
+    names = cat.table("veg_products").select(F.col("id").alias("product_id"), "name")
+    out = out.join(names, "product_id", "left").withColumn(
+        "margin", F.col("revenue").cast("double") - F.col("sold_kg").cast("double") * F.col("cost_per_kg")).withColumn(
+        "margin_share", F.when(F.col("revenue") != 0, F.col("margin") / F.col("revenue").cast("double")))
+    return conform(out, PRODUCT_MARGIN)

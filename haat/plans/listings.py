@@ -80,7 +80,8 @@ def listings_with_items(cat: Catalog, user_id: int | None = None) -> DataFrame:
         i["actual_qty_kg"].alias("actualQty"), i["price_per_kg"].alias("pricePerKg"),
         i["estimated_amount"].alias("estimatedAmt"), i["actual_amount"].alias("actualAmt")))
     out = lst.withColumn("items", F.when(F.size("items") > 0, compact))
-    out = positions(out, [F.col("created_at").desc(), F.col("id").desc()], partition=["user_id"])
+    out = positions(out, [F.col("created_at").desc(), F.col("id").desc()], partition=["user_id"],
+                    pieces=[F.date_trunc("minute", "created_at")], descending=True)
     return conform(out, LISTINGS_WITH_ITEMS)
 
 
@@ -115,12 +116,33 @@ LISTING_DETAILS = (
 )
 
 
-def listing_details(cat: Catalog, requests: DataFrame) -> DataFrame:
+def listing_details(cat: Catalog, requests: DataFrame | None = None) -> DataFrame:
     """For each requested ``(listing_id, user_id)`` pair where the user owns the listing,
     the listing with its full item rows ordered by item id (``[]`` when none).  Pairs
-    for someone else's listing return nothing."""
-    pairs = requests.select("listing_id", "user_id").distinct()
-    lst = cat.table("farmer_listings").withColumnRenamed("id", "listing_id")
-    owned = lst.join(pairs, ["listing_id", "user_id"], "left_semi")
+    for someone else's listing return nothing.  Without requests, every listing."""
+    owned = cat.table("farmer_listings").withColumnRenamed("id", "listing_id")
+    if requests is not None:
+        owned = owned.join(requests.select("listing_id", "user_id").distinct(), ["listing_id", "user_id"], "left_semi")
     out = owned.withColumn("items", F.coalesce(sort_array_by(F.col("items"), ["id"]), F.array()))
     return conform(out, LISTING_DETAILS)
+
+
+FARMER_PAYOUT_AUDIT = (
+    "listing_id bigint, user_id bigint, weighed_total decimal(20,2), paid_total decimal(20,2), "
+    "difference decimal(21,2), verdict string"
+)
+
+
+def farmer_payout_audit(cat: Catalog) -> DataFrame:
+    """Each paid listing's payout beside the value of what was weighed at the agreed prices."""
+    total = "decimal(20,2)"
+    weighed = F.aggregate(F.coalesce("items", F.array()), F.lit(0).cast(total), lambda sum_, i: (
+        sum_ + F.coalesce(F.round(i["actual_qty_kg"] * i["price_per_kg"], 2), F.lit(0))).cast(total))
+    paid = cat.table("farmer_listings").where(F.col("payment_status") == "paid").select(
+        F.col("id").alias("listing_id"), "user_id", weighed.alias("weighed_total"),
+        F.coalesce("actual_total", F.lit(0)).alias("paid_total"),
+        F.coalesce(F.exists("items", lambda i: i["actual_qty_kg"].isNotNull()), F.lit(False)).alias("seen"))
+    gap = F.col("difference")
+    out = paid.withColumn("difference", F.col("paid_total") - F.col("weighed_total")).withColumn(
+        "verdict", F.when(~F.col("seen"), "not_weighed").when(gap == 0, "exact").when(gap > 0, "overpaid").otherwise("underpaid"))
+    return conform(out, FARMER_PAYOUT_AUDIT)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from haat.functions.nested import conform
 from haat.functions.time import day_key, ts_literal, to_instant
 from haat.operators.numbering import number_text
-from haat.operators.rows import positions
+from haat.operators.rows import positions, time_pieces
 from haat.sources.catalog import Catalog
+from haat.sources.schemas import COPY_KEYS
 from haat.sources.versions import read_version, write_tables
 
 MARKET_TABLES = ["veg_products", "pack_options", "agents", "app_users", "market_orders", "market_order_lines",
@@ -90,12 +91,16 @@ REFERENCES: dict[tuple[str, str], tuple[str, str]] = {
     ("pack_options", "product_id"): ("veg_products", "id"),
     ("market_orders", "user_id"): ("app_users", "id"),
     ("market_order_lines", "order_id"): ("market_orders", "id"),
+    ("market_order_lines", "product_id"): ("veg_products", "id"),
     ("farmer_listings", "user_id"): ("app_users", "id"),
     ("agent_assignments", "agent_id"): ("agents", "id"),
     ("agent_assignments", "order_id"): ("market_orders", "id"),
     ("stock_batches", "product_id"): ("veg_products", "id"),
 }
 
+# Columns of list elements that refer to other tables: (table, list, field) -> table.
+NESTED_REFERENCES: dict[tuple[str, str, str], str] = {("stock_batches", "dispatches", "order_id"): "market_orders"}
+
 CONSTRAINT_VIOLATIONS = "table_name string, row_key string, rule string, column_name string, value string"
 
 
@@ -115,44 +120,52 @@ def constraint_violations(cat: Catalog, tables: list[str] | None = None) -> Data
     """Every row that breaks a declared rule, one row per (row, rule, column).
 
     Row-local rules (required, length, allowed values) are evaluated together in one
-    pass per table (an array of failed checks, exploded); unique keys are a grouped
-    count (copies of an exported row are not repeats of a key, so tables with copies are
-    collapsed first); references are anti-joins."""
+    pass per table (an array of failed checks, exploded); unique keys are a grouped count
+    in which identical copies of an exported row count once, but two different rows with
+    the same id are a repeat; references are anti-joins.  Copies are collapsed in the
+    result, so whole rows are never shuffled."""
     names = tables or [t for t in MARKET_TABLES if t in REQUIRED]
     parts: list[DataFrame] = []
     for t in names:
-        df = cat.rows(t)
+        df = cat.table(t)
         checks = _row_rules(t)
         if checks:
             failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
             parts.append(df.select(F.col("id").cast("string").alias("row_key"), F.explode(failed).alias("x")).select(
                 F.lit(t).alias("table_name"), "row_key", "x.rule", "x.column_name", "x.value"))
         for c in UNIQUE.get(t, []):
-            # One shuffle per key: rows are counted per key value with a window.
-            counted = df.where(F.col(c).isNotNull()).select(
-                "id", c, F.count(F.lit(1)).over(Window.partitionBy(c)).alias("__n"))
-            parts.append(counted.where("__n > 1").select(
+            keyed = df.where(F.col(c).isNotNull()).select("id", F.col(c).alias("__key"), F.xxhash64(*df.columns).alias("__row"))
+            keyed = keyed.distinct() if t in COPY_KEYS else keyed
+            repeated = keyed.groupBy("__key").count().where("count > 1")
+            parts.append(keyed.join(repeated, "__key", "left_semi").select(
                 F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("unique").alias("rule"),
-                F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+                F.lit(c).alias("column_name"), F.col("__key").cast("string").alias("value")))
     for (t, c), (rt, rc) in REFERENCES.items():
         if t not in names:
             continue
-        child = cat.rows(t).where(F.col(c).isNotNull())
+        child = cat.table(t).where(F.col(c).isNotNull()).select("id", c)
         parent = cat.table(rt).select(F.col(rc).alias("__ref")).distinct()
         dangling = child.join(parent, child[c] == parent["__ref"], "left_anti")
         parts.append(dangling.select(F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"),
                                      F.lit("reference").alias("rule"), F.lit(c).alias("column_name"),
                                      F.col(c).cast("string").alias("value")))
+    for (t, items, c), rt in NESTED_REFERENCES.items():
+        if t not in names:
+            continue
+        child = cat.table(t).select("id", F.explode(f"{items}.{c}").alias("__ref")).where("__ref is not null")
+        parts.append(child.join(cat.table(rt).select(F.col("id").alias("__ref")).distinct(), "__ref", "left_anti").select(
+            F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("reference").alias("rule"),
+            F.lit(f"{items}.{c}").alias("column_name"), F.col("__ref").cast("string").alias("value")))
     # An order's address must be one of its user's addresses.
     if "market_orders" in names:
         users = cat.table("app_users").select(F.col("id").alias("__uid"), F.col("addresses.id").alias("__ids"))
-        o = cat.rows("market_orders")
+        o = cat.table("market_orders").select("id", "user_id", "address_id")
         bad = o.join(users, o["user_id"] == users["__uid"], "left").where(
             ~F.coalesce(F.array_contains("__ids", F.col("address_id")), F.lit(False)))
         parts.append(bad.select(F.lit("market_orders").alias("table_name"), F.col("id").cast("string").alias("row_key"),
                                 F.lit("reference").alias("rule"), F.lit("address_id").alias("column_name"),
                                 F.col("address_id").cast("string").alias("value")))
-    return conform(reduce(DataFrame.unionByName, parts), CONSTRAINT_VIOLATIONS)
+    return conform(reduce(DataFrame.unionByName, parts), CONSTRAINT_VIOLATIONS).distinct()
 
 
 DAILY_NUMBERS = "table_name string, row_id bigint, stored_number string, expected_number string, matches boolean"
@@ -162,8 +175,8 @@ def daily_numbers(cat: Catalog) -> DataFrame:
     """Recompute every stored day-sequence number (orders, listings, batches) and compare.
 
     Expected ``n`` is the row's rank within its (table, prefix, UTC day) by time then id,
-    numbered per hour and offset by the earlier hours' counts, so even the busiest day
-    is ranked in hour-sized pieces."""
+    numbered second by second and offset by the counts before, so even the busiest day is
+    ranked in small pieces."""
     sources = [
         ("market_orders", cat.rows("market_orders").select("id", F.col("order_number").alias("num"),
                                                            F.col("created_at").alias("t")), 4),
@@ -176,7 +189,7 @@ def daily_numbers(cat: Catalog) -> DataFrame:
     for name, df, width in sources:
         keyed = df.withColumn("prefix", F.substring_index("num", "-", 1)).withColumn("day", day_key(F.col("t")))
         ranked = positions(keyed, [F.col("t"), F.col("id")], "n", partition=["prefix", "day"],
-                           bucket=F.date_trunc("hour", "t"))
+                           pieces=time_pieces("t"))
         parts.append(ranked.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
                                    F.col("num").alias("stored_number"),
                                    number_text(F.col("prefix"), F.col("day"), F.col("n"), width).alias("expected_number")))
@@ -207,10 +220,11 @@ ON_DELETE: dict[str, list[tuple[str, str, str]]] = {
     # parent table -> [(child table, child column, action)]
     "app_users": [("market_orders", "user_id", "restrict"), ("farmer_listings", "user_id", "restrict")],
     "market_orders": [("market_order_lines", "order_id", "cascade"), ("agent_assignments", "order_id", "set_null")],
-    "veg_products": [("pack_options", "product_id", "cascade"), ("stock_batches", "product_id", "restrict")],
+    "veg_products": [("pack_options", "product_id", "cascade"), ("stock_batches", "product_id", "restrict"),
+                     ("market_order_lines", "product_id", "restrict")],
     "agents": [("agent_assignments", "agent_id", "restrict")],
     "farmer_listings": [],
-    "pack_options": [],
+    "pack_options": [("market_order_lines", "quantity_option_id", "restrict")],
     "agent_assignments": [],
     "market_order_lines": [],
 }
@@ -231,6 +245,9 @@ def delete_with_references(cat: Catalog, table: str, keys: DataFrame) -> tuple[d
     for child, col, action in ON_DELETE.get(table, []):
         if action == "restrict":
             blockers.append(cat.rows(child).select(F.col(col).alias("__key")).join(k, "__key", "left_semi").distinct())
+    for (child, items, col), parent_table in NESTED_REFERENCES.items():
+        if parent_table == table:
+            blockers.append(cat.table(child).select(F.explode(f"{items}.{col}").alias("__key")).join(k, "__key", "left_semi"))
     blocked = reduce(DataFrame.unionByName, blockers).distinct() if blockers else k.where(F.lit(False))
     allowed = k.join(blocked, "__key", "left_anti")
     report = [allowed.select(F.lit(table).alias("table_name"), F.col("__key").alias("key"),

@@ -24,10 +24,11 @@ class Field:
     json: str          # number, string, boolean, array, object
     spark: str         # declared Spark type of the extracted value
     required: bool = True
+    op: str | None = None  # required only in requests with this ``op``
 
 
-def _f(name, json, spark, required=True):
-    return Field(name, json, spark, required)
+def _f(name, json, spark, required=True, op=None):
+    return Field(name, json, spark, required, op)
 
 
 # The request forms, fields in form order.  Optional fields are marked False.
@@ -61,15 +62,16 @@ FORMS: dict[str, list[Field]] = {
                     _f("expense_date", "string", "date", False)],
     "edit_profile": [_f("name", "string", "string", False), _f("business_name", "string", "string", False),
                      _f("business_type", "string", "string", False), _f("email", "string", "string", False)],
-    "address": [_f("op", "string", "string"), _f("address_id", "number", "bigint", False),
-                _f("label", "string", "string"), _f("contact_name", "string", "string"),
-                _f("contact_phone", "string", "string"), _f("city", "string", "string"),
-                _f("is_default", "boolean", "boolean"), _f("geocode", "object", "variant", False)],
+    "address": [_f("op", "string", "string"), _f("address_id", "number", "bigint", op="delete"),
+                _f("label", "string", "string", False), _f("contact_name", "string", "string", op="add"),
+                _f("contact_phone", "string", "string", op="add"), _f("address_line1", "string", "string", op="add"),
+                _f("city", "string", "string", op="add"), _f("is_default", "boolean", "boolean", False),
+                _f("geocode", "object", "variant", False)],
 }
 
 # Fields a form may carry beyond its declared ones, extracted when present.
 EXTRA_FIELDS: dict[str, list[Field]] = {
-    "address": [_f("address_line1", "string", "string", False), _f("address_line2", "string", "string", False),
+    "address": [_f("address_line2", "string", "string", False),
                 _f("district", "string", "string", False), _f("state", "string", "string", False),
                 _f("pincode", "string", "string", False)],
 }
@@ -138,7 +140,10 @@ def with_body(log: DataFrame) -> DataFrame:
 def _first_missing(fields: list[Field]) -> Column:
     expr = F.lit(None).cast("string")
     for f in reversed([f for f in fields if f.required]):
-        expr = F.when(~present(F.col("v"), f), F.lit(f"missing_field:{f.name}")).otherwise(expr)
+        missing = ~present(F.col("v"), f)
+        if f.op:
+            missing &= F.try_variant_get(F.col("v"), "$.op", "string").eqNullSafe(f.op)
+        expr = F.when(missing, F.lit(f"missing_field:{f.name}")).otherwise(expr)
     return expr
 
 
@@ -150,11 +155,7 @@ def validation_error(kind: Column | str) -> Column:
         return F.when(~F.col("is_json"), F.lit("bad_json")).otherwise(_first_missing(FORMS[kind]))
     branches = None
     for k, fields in FORMS.items():
-        first_missing = None
-        for f in reversed([f for f in fields if f.required]):
-            first_missing = F.when(~present(F.col("v"), f), F.lit(f"missing_field:{f.name}")).otherwise(
-                first_missing if first_missing is not None else F.lit(None))
-        expr = first_missing if first_missing is not None else F.lit(None).cast("string")
+        expr = _first_missing(fields)
         branches = (F.when(kind == k, expr) if branches is None else branches.when(kind == k, expr))
     return F.when(~F.col("is_json"), F.lit("bad_json")).otherwise(branches.otherwise(F.lit(None)))
 

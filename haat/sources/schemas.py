@@ -93,6 +93,10 @@ TABLES: dict[str, str] = {
         "seq bigint, ts timestamp, received_at timestamp, client string, kind string, "
         "actor_id bigint, body string"
     ),
+    "login_requests": (
+        "seq bigint, ts timestamp, received_at timestamp, client string, kind string, "
+        "actor_id bigint, body string"
+    ),
 }
 
 # Tables whose exported files may hold identical copies of a row, and the column naming it.
@@ -101,6 +105,7 @@ COPY_KEYS: dict[str, str] = {
     "market_order_lines": "id",
     "agent_pings": "id",
     "app_requests": "seq",
+    "login_requests": "seq",
 }
 
 # Large time-stamped tables and the column a snapshot splits them by (UTC day).

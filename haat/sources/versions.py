@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haat.sources.schemas import DAY_COLUMNS
+from haat.sources.schemas import DAY_COLUMNS, TABLES, schema_of
 
 
 def table_path(root: str, version: str, name: str) -> str:
@@ -75,11 +75,14 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """A table of a committed version (the latest one by default)."""
+    """A table of a committed version (the latest one by default), without the ``day`` that
+    its folders are split by."""
     version = version or latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(table_path(root, version, name))
+    reader = spark.read.schema(schema_of(name)) if name in TABLES else spark.read  # an empty table has no file to ask
+    found = reader.parquet(table_path(root, version, name))
+    return found.drop("day") if name in DAY_COLUMNS else found
 
 
 def export_json(df: DataFrame, path: str) -> None:

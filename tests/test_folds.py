@@ -147,6 +147,6 @@ def test_bucketed_positions_equal_a_global_numbering(spark):
     rng = random.Random(5)
     rows = [(i, T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 9))) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, t timestamp")
-    got = positions(df, [F.col("t").desc(), F.col("id").desc()], bucket=F.to_date("t")).collect()
+    got = positions(df, [F.col("t").desc(), F.col("id").desc()], pieces=[F.to_date("t")], descending=True).collect()
     ranked = sorted(rows, key=lambda r: (r[1], r[0]), reverse=True)
     assert {r.id: r.position for r in got} == {r[0]: i + 1 for i, r in enumerate(ranked)}
