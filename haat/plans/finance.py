@@ -225,11 +225,11 @@ def daily_finance(cat: Catalog, start, end) -> DataFrame:
     order counts toward none)."""
     jobs = cat.table("agent_assignments")
     return conform(_daily_measures(
-        cat.rows("market_orders", _counted_orders(start, end)), cat.table("farmer_listings"), jobs,
+        cat.rows("market_orders", _on_finance_days(start, end)), cat.table("farmer_listings"), jobs,
         cat.table("expenses"), start, end, []), DAILY_FINANCE)
 
 
-def _counted_orders(start, end) -> Column:
+def _on_finance_days(start, end) -> Column:
     paid = (F.col("payment_status") == "paid") & F.col("payment_method").isin("cod", "upi")
     return on_days("created_at", start, end) & (not_cancelled() | paid)
 
@@ -290,7 +290,7 @@ def daily_finance_by_zone(cat: Catalog, start, end) -> DataFrame:
         return df.join(last.join(zones, "agent_id").select(F.col(ref).alias("id"), "zone"), "id", "left")
 
     measures = _daily_measures(
-        placed(cat.rows("market_orders", _counted_orders(start, end)), "order_id"),
+        placed(cat.rows("market_orders", _on_finance_days(start, end)), "order_id"),
         placed(cat.table("farmer_listings"), "listing_id"), jobs.join(zones, "agent_id", "left"),
         cat.table("expenses").withColumn("zone", F.lit(None).cast("string")), start, end, ["zone"])
     return conform(measures, DAILY_FINANCE_BY_ZONE)
