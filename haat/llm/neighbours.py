@@ -1,12 +1,13 @@
 """Approximate nearest neighbours with balanced posting lists.
 
 Vectors are clustered into lists of about equal size.  A vector near the boundary of several
-lists is stored in each of them.  Centroids are found through a graph held in memory.  A query reads the
-lists whose centroids are at most a given ratio farther than the nearest one.  Distances to
-the vectors of these lists are exact."""
+lists is stored in each of them, which are found through a graph of the centroids held in memory.  A query
+reads all lists whose centroids are at most a given ratio farther than the nearest one, and
+never less than a fixed share of all lists.  Distances to the vectors of these lists are exact."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ LIST_SIZE, MOST_LISTS, CHUNK = 100, 4096, 20_000
 SAMPLE = 60_000
 #: A vector goes to lists up to so many times as far as the nearest, and to so many at most.
 STORE_RATIO, STORE_LISTS = 1.05, 4
-#: A query reads lists up to so many times as far as the nearest, and so many at most.
-READ_RATIO, READ_LISTS = 1.2, 128
+#: A query reads all lists up to so many times as far as the nearest, and this share of all at least.
+READ_RATIO, READ_SHARE = 1.2, 0.25
 
 
 def balanced_centroids(vectors: np.ndarray, size: int, seed: int = 7) -> np.ndarray:
@@ -97,6 +98,16 @@ def stored_in(graph: CentroidGraph, vectors: np.ndarray) -> Iterator[tuple[int,
     yield from zip(row.tolist(), found[row, column].tolist())
 
 
+def read_by(centroids: np.ndarray, queries: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row of ``queries`` and list, for each list that it reads: those within ``READ_RATIO``, and
+    at least ``READ_SHARE`` of all and ``least``.  That is a good part of all lists, so each centroid is compared."""
+    far = (queries * queries).sum(1)[:, None] + (centroids * centroids).sum(1) - 2 * queries @ centroids.T
+    far = np.sqrt(np.maximum(far, 0))
+    place = min(max(least, math.ceil(READ_SHARE * far.shape[1])), far.shape[1]) - 1
+    limit = np.maximum(READ_RATIO * far.min(1), np.partition(far, place, 1)[:, place])
+    return np.nonzero(far <= limit[:, None])
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of rows that have a direction: not null, not zero,
     and without null or non-finite components."""
@@ -144,14 +155,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 yield out[["list", "vector", "ids"]]
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        graph = CentroidGraph(centroids)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at:at + 256]
-                found, far = graph.search(np.stack(some["vector"]).astype(np.float32), READ_LISTS)
-                use = (far <= READ_RATIO * far[:, :1]) | (np.arange(found.shape[1]) < k + 1)
-                row, column = np.nonzero(use)
-                yield pd.DataFrame({"list": found[row, column], "asks": some["asks"].to_numpy()[row],
+            for at in range(0, len(batch), 32):
+                some = batch.iloc[at:at + 32]
+                row, where = read_by(centroids, np.stack(some["vector"]).astype(np.float32), k + 1)
+                yield pd.DataFrame({"list": where, "asks": some["asks"].to_numpy()[row],
                                     "vector": some["vector"].to_numpy()[row]})
 
     postings = entries.mapInPandas(store, "list int, vector array<double>, ids array<long>").withColumn(

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from haat.llm import neighbours
 from haat.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -28,6 +29,17 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert [found[500][k][0] for k in range(1, 11)] == list(range(300, 310))
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 4)
+    points = np.float32(np.random.default_rng(1).normal(size=(6000, 48)))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], SCHEMA)
+    hits = 0
+    for r in nearest_neighbours(table, table.where("vec_id % 200 = 0"), 10).groupBy("query_id").agg({"vec_id": "collect_set"}).collect():
+        far = ((points - points[r.query_id]) ** 2).sum(1)
+        hits += len(set(r[1]) & set(np.argsort(far)[1:11].tolist()))
+    assert hits >= 0.9 * 10 * 30
+
+
 def test_small_and_empty_tables(spark):
     table = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (3, [4.0])], SCHEMA)
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(table, table.where("vec_id = 2")).orderBy("rank").collect()] == [
