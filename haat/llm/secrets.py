@@ -60,7 +60,7 @@ def describe(value: str, before: str, path: str, dictionary: frozenset[str]) ->
     near = before[-24:]
     return [n, kinds.count("d") / n, kinds.count("u") / n, kinds.count("l") / n, len(set(value)) / n,
             sum(a != b for a, b in zip(kinds, kinds[1:])) / n, sum(c in "aeiou" for c in low) / max(1, sum(map(len, letters))),
-            max(map(len, letters), default=0), covered / n, sum(c in "./" for c in value) / n, float(near.rstrip(" \"'").endswith(("=", ":"))),
+            max(map(len, letters), default=0), covered / n, sum(c in "./" for c in value) / n, float(near.rstrip(" \"'“”„‘’«»").endswith(("=", ":"))),
             float(bool(SECRET_WORDS.search(near))), float(bool(OTHER_WORDS.search(near))), float(bool(TEST_PATHS.search(path)))]
 
 
@@ -77,7 +77,7 @@ class Finder:
     """All candidates of a column of texts."""
 
     def __init__(self, dictionary: frozenset[str]):
-        self.hasher, self.dictionary = WordHasher(bytes(b for b in range(128) if b not in KEY_BYTES)), dictionary
+        self.hasher, self.dictionary = WordHasher(bytes(b for b in range(256) if b not in KEY_BYTES)), dictionary
 
     def find(self, texts: pa.Array, paths: list[str | None]) -> Iterator[tuple[int, int, int, str, str, list[float]]]:
         """Row, first and last byte, value, text before it and features."""
@@ -89,7 +89,7 @@ class Finder:
             data = part.data.tobytes() if good.any() else b""
             for row, start, end in zip(rows.tolist(), words.starts[good].tolist(), words.ends[good].tolist()):
                 start, end, value = inner_value(data, start, end)
-                if end - start < SHORTEST or not any(48 <= b <= 57 for b in value) or not value.isascii():
+                if end - start < SHORTEST or not any(48 <= b <= 57 for b in value):
                     continue
                 begin = int(part.offsets[row])
                 before = data[max(begin, start - 40):start].decode("utf-8", "ignore")

@@ -72,7 +72,7 @@ class WordHasher:
     """Splits text into runs of word bytes, lower-cases A-Z and hashes each run."""
 
     def __init__(self, separators: bytes):
-        """``separators``: the ASCII bytes that no word contains."""
+        """``separators``: the bytes that no word contains."""
         self.is_word = np.ones(256, bool)
         self.is_word[list(separators)] = False
         lower = np.arange(256)
