@@ -1,7 +1,7 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-Any run of key-like characters with a digit is a candidate.  A scan that stopped there would
-report order numbers, checksums and addresses, so a forest trained on labelled findings
+A string in a format that only one provider's secrets have is a secret.  Any other run of
+key-like characters with a digit is a candidate.  A scan that stopped there would report order numbers, checksums and addresses, so a forest trained on labelled findings
 removes the false positives.  It sees a candidate's length, how its characters follow each
 other, how much of it is made of dictionary words, the path it was found at and the words
 around it."""
@@ -26,12 +26,15 @@ SHORTEST = 8
 SECRET_WORDS = regex.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer)")
 OTHER_WORDS = regex.compile(r"(?i)\b(?:commit|revision|sha\d*|md5|checksum|digest|uuid|guid|order|invoice|phone|tel|version|example|sample|dummy|mail)")
 TEST_PATHS = regex.compile(r"(?i)(?:^|[/_.-])(?:tests?|examples?|samples?|mocks?|fixtures?|docs?)(?:$|[/_.-])")
-#: Formats that only one provider's secrets have, by name.
+#: Formats that only one provider's secrets have, by name: how they start and go on.
 PROVIDER_FORMATS = {
-    "aws access key id": r"(?:AKIA|ASIA)[0-9A-Z]{16}", "github token": r"gh[pousr]_[0-9A-Za-z]{36}", "slack token": r"xox[abprs]-[0-9A-Za-z-]{10,}",
-    "stripe key": r"[sr]k_live_[0-9A-Za-z]{16,}", "google api key": r"AIza[0-9A-Za-z_-]{35}", "json web token": r"eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]+",
+    "aws access key id": (r"A[KS]IA", r"[0-9A-Z]{16}"), "github token": (r"gh[pousr]_", r"[0-9A-Za-z]{36}"), "slack token": (r"xox[abprs]-", r"[0-9A-Za-z-]{10,}"),
+    "stripe key": (r"[sr]k_live_", r"[0-9A-Za-z]{16,}"), "google api key": (r"AIza", r"[0-9A-Za-z_-]{35}"),
+    "json web token": (r"eyJ", r"[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]+"),
 }
-FORMAT = regex.compile("|".join(f"(?P<{name.replace(' ', '_')}>{pattern})" for name, pattern in PROVIDER_FORMATS.items()))
+FORMAT = regex.compile("(?<![0-9A-Za-z])(?:" + "|".join(
+    f"(?P<{name.replace(' ', '_')}>{start}{rest})" for name, (start, rest) in PROVIDER_FORMATS.items()) + ")(?![0-9A-Za-z])")
+FORMAT_START = regex.compile("|".join(start for start, _ in PROVIDER_FORMATS.values()).encode())
 FEATURES = ("length", "digits", "capitals", "small letters", "distinct characters", "changes of character kind", "vowels among letters",
             "longest run of letters", "dictionary coverage", "dots and slashes", "assigned", "secret word before", "other word before", "test path")
 MOST_FINDINGS, MOST_WORDS = 20_000, 5000
@@ -66,11 +69,13 @@ def describe(value: str, before: str, path: str, dictionary: frozenset[str]) ->
 
 def starter_label(value: str, before: str, facts: list[float]) -> int | None:
     """1 for what is surely a secret, 0 for what surely is none, else None."""
+    if FORMAT.fullmatch(value):
+        return 1
     fact = dict(zip(FEATURES, facts))
     random_looking = fact["digits"] > 0.1 and fact["digits"] < 1 and fact["distinct characters"] > 0.25 and fact["dictionary coverage"] < 0.4
     if fact["other word before"] or fact["test path"] or fact["digits"] == 1 or not random_looking:
         return 0
-    return 1 if FORMAT.fullmatch(value) or fact["secret word before"] and fact["assigned"] else None
+    return 1 if fact["secret word before"] and fact["assigned"] else None
 
 
 class Finder:
@@ -84,18 +89,32 @@ class Finder:
         for part in text_slices(texts):
             words = self.hasher.split(part)
             digits = np.r_[0, np.cumsum((part.data >= 48) & (part.data <= 57))]
-            good = (words.ends - words.starts >= SHORTEST) & (digits[words.ends] > digits[words.starts])
+            data = part.data.tobytes()
+            marks = np.array([m.start() for m in FORMAT_START.finditer(data)], np.int64)
+            known = np.searchsorted(marks, words.ends) > np.searchsorted(marks, words.starts)
+            good = (words.ends - words.starts >= SHORTEST) & (known | (digits[words.ends] > digits[words.starts]))
             rows = np.searchsorted(part.offsets, words.starts[good], side="right") - 1
-            data = part.data.tobytes() if good.any() else b""
             for row, start, end in zip(rows.tolist(), words.starts[good].tolist(), words.ends[good].tolist()):
-                start, end, value = inner_value(data, start, end)
-                if end - start < SHORTEST or not any(48 <= b <= 57 for b in value):
-                    continue
                 begin = int(part.offsets[row])
-                before = data[max(begin, start - 40):start].decode("utf-8", "ignore")
-                value = value.decode()
-                yield (part.first + row, start - begin, end - begin, value, before,
-                       describe(value, before, paths[part.first + row] or "", self.dictionary))
+                for start, end in self._values(data, start, end):
+                    before = data[max(begin, start - 40):start].decode("utf-8", "ignore")
+                    value = data[start:end].decode()
+                    yield (part.first + row, start - begin, end - begin, value, before,
+                           describe(value, before, paths[part.first + row] or "", self.dictionary))
+
+    @staticmethod
+    def _values(data: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """Places of the strings of a provider's format in a run of key characters, and of the
+        values in what is left of it."""
+        at = start
+        for found in [*FORMAT.finditer(data[start:end].decode()), None]:
+            first, last = (start + found.start(), start + found.end()) if found else (end, end)
+            left, right, value = inner_value(data, at, first)
+            if right - left >= SHORTEST and any(48 <= b <= 57 for b in value):
+                yield left, right
+            if found:
+                yield first, last
+            at = last
 
 
 class Forest:
@@ -145,9 +164,9 @@ class SecretModel:
 
     def secrets(self, finder: Finder, texts: pa.Array, paths: list[str | None], least: float):
         for row, start, end, value, before, facts in finder.find(texts, paths):
-            score = self.forest.score(facts) if self.forest else float(starter_label(value, before, facts) or 0)
+            known = FORMAT.fullmatch(value)
+            score = 1.0 if known else self.forest.score(facts) if self.forest else float(starter_label(value, before, facts) or 0)
             if score >= least:
-                known = FORMAT.fullmatch(value)
                 kind = known.lastgroup.replace("_", " ") if known else "credential"
                 yield row, start, end, value, kind, score
 
@@ -159,13 +178,14 @@ def _plain(docs: DataFrame, path: str | None) -> DataFrame:
 
 def labelled_findings(docs: DataFrame, dictionary: frozenset[str], path: str | None = None) -> DataFrame:
     """Findings to start from where no hand-labelled ones exist: ``facts`` and ``label`` of the
-    candidates in ``docs`` that a provider's format or the words around them settle."""
+    candidates in ``docs`` that the words around them settle.  Strings of a provider's format are
+    no examples: they are reported without the forest and look unlike other secrets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(dictionary)
         for batch in batches:
             found = [(facts, label) for _, _, _, value, before, facts in finder.find(batch.column("text"), batch.column("path").to_pylist())
-                     if (label := starter_label(value, before, facts)) is not None]
+                     if not FORMAT.fullmatch(value) and (label := starter_label(value, before, facts)) is not None]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.list_(pa.float64())), pa.array([y for _, y in found], pa.int32())],
                                              names=["facts", "label"])
 
