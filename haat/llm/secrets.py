@@ -193,12 +193,10 @@ def labelled_findings(docs: DataFrame, dictionary: frozenset[str], path: str | N
 
 
 def train(docs: DataFrame, findings: DataFrame | None = None, path: str | None = None) -> SecretModel:
-    """Learn the dictionary from the words of a few thousand documents, and the forest from
+    """Learn the dictionary from the words of all documents, and the forest from
     ``findings`` (``facts``, ``label``), at most ``MOST_FINDINGS`` of each label; by default from
     ``labelled_findings``.  Without findings of both labels, the starting rules decide alone."""
-    some = docs.where("text is not null and doc_id is not null").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // 3000))) == 0)
-    words = some.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word")).where("length(word) between 4 and 12")
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word")).where("length(word) between 4 and 12")
     dictionary = frozenset(r.word for r in words.groupBy("word").count().where("count > 3").orderBy(F.desc("count"), "word").limit(MOST_WORDS).collect())
     if findings is None:
         findings = materialise(labelled_findings(docs, dictionary, path), "findings")
