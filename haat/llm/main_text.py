@@ -3,7 +3,8 @@
 Every element of a page gets a density: its characters for each tag inside it, lowered the
 more of them are link text.  The element whose children's densities add up to the most holds
 the article.  From there, the choice moves up as long as the enclosing element is denser than
-the page body, so that an article in several sections stays whole."""
+the page body, so that an article in several sections stays whole.  Other parts of the page that are
+running text belong to it too, and so do the headings before them."""
 
 from __future__ import annotations
 
@@ -24,6 +25,9 @@ SPACES = re.compile(r"[ \t-\r]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Running text has so many characters for each tag, at least.
+TEXT_PER_TAG = 40
 #: Elements that never hold the article, by tag and by words of their class, id or role.
 ASIDE_TAGS = frozenset("nav header footer aside form button select menu head dialog".split())
 ASIDE_WORDS = re.compile(
@@ -40,7 +44,7 @@ class Page:
 
     def __init__(self, source: str):
         self.tag, self.parent, self.chars, self.link_chars, self.links = ["body"], [0], [0], [0], [0]
-        self.blocks: list[tuple[int, list[str]]] = []
+        self.blocks: list[list[tuple[int, str]]] = []
         self.fresh = True
         stack, hidden = [0], None
         for found in TOKEN.finditer(source):
@@ -83,9 +87,9 @@ class Page:
 
     def _text(self, stack: list[int], text: str) -> None:
         if self.fresh or not self.blocks:
-            self.blocks.append((stack[-1], []))
+            self.blocks.append([])
             self.fresh = False
-        self.blocks[-1][1].append(text)
+        self.blocks[-1].append((stack[-1], text))
         size = len(SPACES.sub(" ", text).strip())
         self.chars[stack[-1]] += size
         if any(self.tag[k] == "a" for k in stack):
@@ -120,12 +124,28 @@ class Page:
         return best
 
     def text(self) -> str:
-        inside = [False] * len(self.tag)
-        inside[self.main_element()] = True
-        for k in range(1, len(self.tag)):
-            inside[k] = inside[k] or inside[self.parent[k]]
-        blocks = (SPACES.sub(" ", html.unescape("".join(parts))) for node, parts in self.blocks if inside[node])
-        return "\n".join(b for b in (" ".join(block.split()) for block in blocks) if b)
+        best, n = self.main_element(), len(self.tag)
+        above, up = [False] * n, best
+        while up:
+            up = self.parent[up]
+            above[up] = True
+        tags, inside, heading = [0] * n, [False] * n, [""] * n
+        for k in range(n - 1, 0, -1):
+            tags[self.parent[k]] += tags[k] + 1
+        inside[best] = True
+        for k in range(1, n):
+            text = self.tag[k] in BLOCKS and self.chars[k] >= TEXT_PER_TAG * max(1, tags[k]) and 3 * self.link_chars[k] <= self.chars[k]
+            inside[k] = inside[k] or inside[self.parent[k]] or text and not above[k]
+            heading[k] = self.tag[k] if self.tag[k] in HEADINGS else heading[self.parent[k]]
+        found, follows = [], False
+        for block in reversed(self.blocks):
+            text = " ".join(SPACES.sub(" ", html.unescape("".join(text for _, text in block))).split())
+            if text:
+                node = block[0][0]
+                follows = inside[node] or heading[node] and follows or heading[node] == "h1" and found or above[node] and len(text) >= TEXT_PER_TAG
+                if follows:
+                    found.append(text)
+        return "\n".join(reversed(found))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ def test_main_text_leaves_the_rest_of_the_page_out():
         Page(odd).text()
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    long = "This sentence is here so that the paragraph has a usual length. " * 3
+    parts = [[f"{name} {k} {long}".strip() for k in range(n)] for name, n in (("One", 1), ("Two", 8), ("Three", 2))]
+    page = "<body><h1>Title</h1><ul><li><a href=/>Home</a><li><a href=/b>B</a></ul>" + "".join(
+        f"<section><h2>Part</h2>{''.join(f'<p>{p}</p>' for p in part)}</section>" for part in parts) + "<div>Top</div></body>"
+    assert Page(page).text().split("\n") == ["Title", *(line for part in parts for line in ["Part", *part])]
+
+
 def test_main_text_table(spark):
     table = spark.createDataFrame([(1, None, None), (2, "u", "<p>x</p>"), (2, "u", "<p>x</p>")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(table).collect()) == [(1, ""), (2, "x"), (2, "x")]
