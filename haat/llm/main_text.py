@@ -28,12 +28,16 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Running text has so many characters for each tag, at least.
 TEXT_PER_TAG = 40
-#: Elements that never hold the article, by tag and by words of their class, id or role.
+#: Elements that never hold the article, by tag, and those that rarely do, by words of their class, id or role.
 ASIDE_TAGS = frozenset("nav header footer aside form button select menu head dialog".split())
 ASIDE_WORDS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal"""
-    r"""|menu|nav\w*|breadcrumbs?|sidebar|side-bar|widget|header|masthead|footer|comments?|disqus|replies|respond|related|share|sharing|social"""
-    r"""|subscribe|newsletter|login|complementary|contentinfo|search)(?![a-z])""", re.I)
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|popup|modal"""
+    r"""|menu|nav\w*|breadcrumbs?|sidebar|side-bar|widget|header|masthead|footer|comments?|disqus|replies|respond"""
+    r"""|subscribe|newsletter|login|complementary|contentinfo)(?![a-z])""", re.I)
+#: Words that name link lists and buttons, but also what a text is about.
+TOPIC_WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:notice|related|share|sharing|social|search)(?![a-z])""", re.I)
+#: Adverts and reader comments, which can be longer than the article.
+NEVER_TEXT = re.compile(r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:ads?|advert\w*|sponsor\w*|comments?|disqus|replies|respond)(?:[-_](?:list|area|section|thread))?(?=["'\s]|$)""", re.I)
 #: An end tag that is missing is implied by the next tag of these.
 IMPLIED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("article aside body div html main section table td th ul ol dl blockquote".split())
@@ -45,6 +49,7 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.parent, self.chars, self.link_chars, self.links = ["body"], [0], [0], [0], [0]
         self.blocks: list[list[tuple[int, str]]] = []
+        self.named: dict[int, str] = {}  # attributes of elements that may be asides
         self.fresh = True
         stack, hidden = [0], None
         for found in TOKEN.finditer(source):
@@ -82,8 +87,11 @@ class Page:
                 stack.append(len(self.tag) - 1)
             if hidden is not None and (len(stack) <= hidden or stack[hidden] != hidden_node):
                 hidden = None
-            if hidden is None and not found[2] and (name in ASIDE_TAGS or found[4] and name not in ("article", "main") and ASIDE_WORDS.search(found[4])):
-                hidden, hidden_node = len(stack) - 1, stack[-1]
+            if hidden is None and not found[2]:
+                if name in ASIDE_TAGS:
+                    hidden, hidden_node = len(stack) - 1, stack[-1]
+                elif found[4] and name not in ("article", "main") and name not in HEADINGS and (ASIDE_WORDS.search(found[4]) or TOPIC_WORDS.search(found[4])):
+                    self.named[stack[-1]] = found[4]
 
     def _text(self, stack: list[int], text: str) -> None:
         if self.fresh or not self.blocks:
@@ -95,6 +103,31 @@ class Page:
         if any(self.tag[k] == "a" for k in stack):
             self.link_chars[stack[-1]] += size
 
+    def drop_asides(self) -> list[bool]:
+        """Which elements are in an aside by its name; their text no longer counts.  An element
+        that holds most of the page is none, nor is running text whose name may be its topic."""
+        n, dropped = len(self.tag), [False] * len(self.tag)
+        if not self.named:
+            return dropped
+        chars, link_chars, tags = self.chars[:], self.link_chars[:], [0] * n
+        for k in range(n - 1, 0, -1):
+            up = self.parent[k]
+            chars[up] += chars[k]
+            link_chars[up] += link_chars[k]
+            tags[up] += tags[k] + 1
+        page, never = chars[0], {k for k, name in self.named.items() if NEVER_TEXT.search(name)}
+        for k in range(1, n):
+            dropped[k] = k in never or dropped[self.parent[k]]
+            page -= chars[k] if dropped[k] and not dropped[self.parent[k]] else 0
+        for k in range(1, n):
+            if k in self.named and not dropped[k] and not dropped[self.parent[k]]:
+                text = chars[k] >= TEXT_PER_TAG * max(1, tags[k]) and 10 * link_chars[k] <= chars[k]
+                dropped[k] = 2 * chars[k] <= page and not (text and not ASIDE_WORDS.search(self.named[k]))
+            dropped[k] = dropped[k] or dropped[self.parent[k]]
+            if dropped[k]:
+                self.chars[k] = self.link_chars[k] = 0
+        return dropped
+
     def main_element(self) -> int:
         n = len(self.tag)
         tags = [0] * n
@@ -124,6 +157,7 @@ class Page:
         return best
 
     def text(self) -> str:
+        dropped = self.drop_asides()
         best, n = self.main_element(), len(self.tag)
         above, up = [False] * n, best
         while up:
@@ -139,9 +173,10 @@ class Page:
             heading[k] = self.tag[k] if self.tag[k] in HEADINGS else heading[self.parent[k]]
         found, follows = [], False
         for block in reversed(self.blocks):
-            text = " ".join(SPACES.sub(" ", html.unescape("".join(text for _, text in block))).split())
+            parts = [(node, text) for node, text in block if not dropped[node]]
+            text = " ".join(SPACES.sub(" ", html.unescape("".join(text for _, text in parts))).split())
             if text:
-                node = block[0][0]
+                node = parts[0][0]
                 follows = inside[node] or heading[node] and follows or heading[node] == "h1" and found or above[node] and len(text) >= TEXT_PER_TAG
                 if follows:
                     found.append(text)

@@ -45,6 +45,14 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert Page(page).text().split("\n") == ["Title", *(line for part in parts for line in ["Part", *part])]
 
 
+def test_main_text_in_elements_with_names_of_asides():
+    long = "This sentence is here so that the paragraph has a usual length."
+    page = f"""<div class="content has-sidebar"><h1>Title</h1><p>{long}<p>{long}<h2 id="related-work">Related work</h2><p>{long}
+    <div id="search"><p>{long}</div><div class="sidebar"><p>{long[:30]}</div><div class="share"><span>Share</span></div></div>
+    <div class="comments">{f'<p>I agree. {long}' * 9}</div>"""
+    assert Page(page).text().split("\n") == ["Title", long, long, "Related work", long, long]
+
+
 def test_main_text_table(spark):
     table = spark.createDataFrame([(1, None, None), (2, "u", "<p>x</p>"), (2, "u", "<p>x</p>")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(table).collect()) == [(1, ""), (2, "x"), (2, "x")]
