@@ -35,15 +35,18 @@ MOST_TEXTS = 5000
 
 
 def measures(hasher: WordHasher, part: TextSlice) -> np.ndarray:
-    """A row of the rules' measures for each text."""
+    """A row of the rules' measures for each text; not a number where a rule does not apply."""
     words, n = hasher.split(part), len(part.offsets) - 1
     row = np.repeat(np.arange(n), np.diff(words.bounds))
-    table = np.zeros((256, 5), np.int8)
+    table = np.zeros((256, 7), np.int8)
     table[list(b"#$%&*|~^<>{}\\@=_+"), 0] = 1
     table[65:91, 1] = table[33, 2] = table[124, 3] = 1
-    table[65:91, 4] = table[97:123, 4] = 1
-    totals = np.zeros((n, 5))
-    for k in range(5):
+    table[65:91, 4] = table[97:123, 4] = table[0xC3:, 4] = 1  # a letter counts at its first byte
+    table[0xD6:, 5] = 1  # after Latin, Greek, Cyrillic and Armenian letters
+    table[0xE2, 4:6] = 0  # dashes, quotes and signs
+    table[:128, 6] = table[192:, 6] = 1
+    totals = np.zeros((n, 7))
+    for k in range(7):
         running = np.r_[0, np.cumsum(table[part.data, k], dtype=np.int64)]
         totals[:, k] = np.diff(running[part.offsets])
     count = np.maximum(1, np.diff(words.bounds))
@@ -51,9 +54,11 @@ def measures(hasher: WordHasher, part: TextSlice) -> np.ndarray:
     per_run = np.maximum(1, np.diff(begin))
     run_row = np.repeat(np.arange(n), np.diff(begin))
     twin = np.r_[False, (words.hashes[1:] == words.hashes[:-1]) & (row[1:] == row[:-1])][:len(row)]
-    length = np.bincount(row, words.ends - words.starts, n) / count
+    begins = np.r_[0, np.cumsum(table[part.data, 6], dtype=np.int64)]
+    length = np.bincount(row, begins[words.ends] - begins[words.starts], n) / count
+    length[totals[:, 5] > 0.2 * totals[:, 4]] = np.nan  # words of other scripts have other lengths, or no spaces between them
     return np.column_stack([
-        totals[:, 0] / np.maximum(1, np.diff(part.offsets)), totals[:, 1] / np.maximum(1, totals[:, 4]), totals[:, 2] / count,
+        totals[:, 0] / np.maximum(1, totals[:, 6]), totals[:, 1] / np.maximum(1, totals[:, 4]), totals[:, 2] / count,
         totals[:, 3] / count, 1 - np.bincount(distinct(run_row, runs)[0], minlength=n) / per_run,
         np.bincount(row, twin, n) / count, 1 - np.bincount(distinct(row, words.hashes)[0], minlength=n) / count, np.abs(length - 6)])
 
@@ -95,7 +100,7 @@ class QualityModel:
     @staticmethod
     def _binned(values: np.ndarray) -> np.ndarray:
         """A 0/1 column for each measure and range of it, relative to the rule's limits."""
-        level = np.minimum(BINS - 1, (6 * values / np.array([r[2] for r in RULES])).astype(int))
+        level = np.minimum(BINS - 1, np.nan_to_num(6 * values / np.array([r[2] for r in RULES]), nan=-1).astype(int))
         return (level[:, :, None] == np.arange(BINS)).reshape(len(values), -1).astype(np.float32)
 
     def scores(self, part: TextSlice) -> np.ndarray:
