@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haat.llm import decontamination, languages, main_text, near_duplicates as duplicates, neighbours, quality, secrets, tokens, toxicity, warc
+from haat.llm import (decontamination, divergence, filter_audit, languages, main_text, mixing, near_duplicates as duplicates,
+                      neighbours, quality, secrets, tokens, toxicity, warc)
 from haat.llm.samples import fold
 
 
@@ -79,3 +80,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, without hand labels."""
     return quality.score_quality(_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of every source differ from those of the others in its language."""
+    return divergence.source_divergence(_table(spark, root, "documents"), least_docs=30, most_terms=50)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes from every source, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take every document so that the sources meet their target weights."""
+    return mixing.mix_sources(_table(spark, root, "documents"), weights=(5, 2, 1), most_repeats=3)
