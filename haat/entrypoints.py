@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from haat.plans import (accounts, agents, customers, finance, hub, inventory, jobs, listing_changes, listings,
-                        logins, orders, ordering, products, quality)
+                        logins, orders, ordering, products, quality, replay)
 from haat.functions.nested import conform
 from haat.operators.changes import Changes
 from haat.session import work_dir
@@ -154,6 +154,9 @@ def login_funnel(spark, root): return logins.login_funnel(_cat(spark, root))
 def live_otp_sessions(spark, root): return logins.live_otp_sessions(_cat(spark, root), "2024-01-31 12:00:00")
 
 
+def replay_request_log(spark, root): return _commit(spark, "replay", replay.replay_requests(_cat(spark, root)))
+
+
 # Quality and maintenance
 def constraint_violations(spark, root): return quality.constraint_violations(_cat(spark, root))
 def table_counts(spark, root): return quality.table_counts(_cat(spark, root))

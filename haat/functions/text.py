@@ -76,10 +76,11 @@ def or_default_text(col, default: str) -> Column:
 
 
 def parse_quantity(text) -> Column:
-    """Pack count from typed text: the leading integer (sign kept); none or 0 gives 1."""
+    """Pack count from typed text, as a decimal: the leading integer (sign kept); none or 0
+    gives 1, and more than 25 digits, too many for any amount, give null."""
     lead = F.regexp_extract(_col(text), r"^\s*([+-]?\d+)", 1)
-    n = F.nullif(lead, F.lit("")).try_cast("int")
-    return F.when(n.isNull() | (n == 0), F.lit(1)).otherwise(n)
+    n = F.nullif(lead, F.lit("")).try_cast("decimal(25,0)")
+    return F.when(F.coalesce(lead, F.lit("")) == "", F.lit(1)).when(n == 0, F.lit(1)).otherwise(n)
 
 
 def format_inr(amount) -> Column:

@@ -79,6 +79,25 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], value_cols:
                       *([count_name] if count_name else []))
 
 
+def written(column: str, name: str | None = None, when: Column | None = None) -> Column:
+    """A value that a change writes, for ``update_attributes``; a null is written like any other
+    value.  Where ``when`` does not hold, the change leaves the attribute alone."""
+    value = F.struct(F.col(column).alias("value"))
+    return (value if when is None else F.when(when, value)).alias(name or column)
+
+
+def update_attributes(df: DataFrame, changes: DataFrame, key: str, columns: list[str], order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+    """Last write wins, attribute by attribute: each of ``columns`` takes the latest value that
+    ``changes`` writes to it (see ``written``), in ``order``, for the row whose ``id`` is ``key``.
+
+    Changes of all kinds go into one table, so a row is updated in one join, whatever wrote to
+    it.  They are reduced before the shuffle."""
+    by = F.struct(*order)
+    last = changes.groupBy(F.col(key).alias("__key")).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), by)).alias(f"__{c}") for c in columns])
+    return df.join(last, df["id"] == last["__key"], "left").select(*[
+        F.when(F.col(f"__{c}").isNotNull(), F.col(f"__{c}.value")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def insert_ignore(existing: DataFrame, new: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Rows of ``new`` whose unique key is not in ``existing``; within ``new`` the first
     by ``order`` wins.  Returns only the rows to insert."""

@@ -8,16 +8,18 @@ WITH r AS (
          CASE WHEN json_type(json_extract(b, '$.agent_id')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN TRY_CAST(json_extract(b, '$.agent_id') AS BIGINT) END AS agent_id,
          CASE WHEN json_type(json_extract(b, '$.order_id')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              THEN TRY_CAST(json_extract(b, '$.order_id') AS BIGINT) END AS order_id,
+              THEN NULLIF(TRY_CAST(json_extract(b, '$.order_id') AS BIGINT), 0) END AS order_id,
          CASE WHEN json_type(json_extract(b, '$.listing_id')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              THEN TRY_CAST(json_extract(b, '$.listing_id') AS BIGINT) END AS listing_id,
+              THEN NULLIF(TRY_CAST(json_extract(b, '$.listing_id') AS BIGINT), 0) END AS listing_id,
          CASE WHEN json_type(json_extract(b, '$.type')) = 'VARCHAR' THEN json_extract_string(b, '$.type') END AS type,
          CASE WHEN json_type(json_extract(b, '$.earning_amount')) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN TRY_CAST(json_extract_string(b, '$.earning_amount') AS DECIMAL(8,2)) END AS earning_amount
   FROM v
 ), d AS (
   SELECT *, CASE WHEN NOT COALESCE(ok_json, false) THEN 'bad_json'
-                 WHEN agent_id IS NULL OR agent_id NOT IN (SELECT id FROM agents) THEN 'unknown_agent' END AS reason
+                 WHEN agent_id IS NULL OR agent_id NOT IN (SELECT id FROM agents) THEN 'unknown_agent'
+                 WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM market_orders) THEN 'unknown_order'
+                 WHEN COALESCE(type, '') NOT IN ('', 'delivery', 'pickup', 'both') THEN 'invalid_type' END AS reason
   FROM p
 )
 SELECT seq, reason IS NULL AS accepted, reason,

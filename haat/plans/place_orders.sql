@@ -22,24 +22,28 @@ WITH r AS (
          CASE WHEN json_type(json_extract(item, '$.quantity')) = 'VARCHAR' THEN json_extract_string(item, '$.quantity') END AS quantity
   FROM it
 ), priced AS (
-  SELECT f.seq, f.position, pk.price, vp.id AS pid, COALESCE(vp.stock.is_available, false) AS avail,
-         TRY_CAST(NULLIF(regexp_extract(f.quantity, '^\s*([+-]?\d+)', 1), '') AS INTEGER) AS lead
+  SELECT f.seq, f.position, pk.price, pk.quantity_kg AS pack_kg, vp.id AS pid, COALESCE(vp.stock.is_available, false) AS avail,
+         NULLIF(regexp_extract(f.quantity, '^\s*([+-]?\d+)', 1), '') AS lead
   FROM f LEFT JOIN pack_options pk ON pk.id = f.option_id AND pk.product_id = f.product_id
   LEFT JOIN veg_products vp ON vp.id = pk.product_id AND vp.is_active
+), counted AS (
+  SELECT *, CASE WHEN lead IS NULL OR TRY_CAST(lead AS DECIMAL(25,0)) = 0 THEN 1 ELSE TRY_CAST(lead AS DECIMAL(25,0)) END AS q FROM priced
 ), lines AS (
   SELECT seq, position,
          CASE WHEN price IS NULL OR pid IS NULL THEN 'not_found' WHEN NOT avail THEN 'out_of_stock' ELSE 'ok' END AS status,
-         price * (CASE WHEN lead IS NULL OR lead = 0 THEN 1 ELSE lead END) AS line_total
-  FROM priced
+         TRY_CAST(price * q AS DECIMAL(10,2)) AS line_total,
+         TRY_CAST(price * q AS DECIMAL(10,2)) IS NOT NULL AND TRY_CAST(pack_kg * q AS DECIMAL(8,2)) IS NOT NULL AS fits
+  FROM counted
 ), per AS (
-  SELECT seq, arg_min(status, position) FILTER (WHERE status <> 'ok') AS bad, COUNT(*) AS n, SUM(line_total) AS subtotal
+  SELECT seq, arg_min(status, position) FILTER (WHERE status <> 'ok') AS bad, COUNT(*) AS n, SUM(line_total) AS subtotal, bool_and(fits) AS fits
   FROM lines GROUP BY seq
 ), d AS (
-  SELECT p.*, per.bad, per.n, per.subtotal,
+  SELECT p.*, per.bad, per.n, per.subtotal, per.fits,
          CASE WHEN NOT p.ok_json THEN 'bad_json'
               WHEN COALESCE(len(p.items), 0) = 0 THEN 'empty_cart'
               WHEN NOT COALESCE(len(list_filter(u.addresses, lambda x: x.id = p.address_id)) > 0, false) THEN 'invalid_address'
-              ELSE per.bad END AS reason
+              WHEN per.bad IS NOT NULL THEN per.bad
+              WHEN NOT per.fits OR TRY_CAST(per.subtotal AS DECIMAL(10,2)) IS NULL THEN 'amount_too_large' END AS reason
   FROM p LEFT JOIN per ON per.seq = p.seq LEFT JOIN app_users u ON u.id = p.user_id
 ), o AS (
   SELECT * FROM market_orders QUALIFY row_number() OVER (PARTITION BY id) = 1

@@ -17,17 +17,17 @@ WITH r AS (
   FROM it
 ), j AS (
   SELECT f.*, p.price, p.quantity_kg AS pack_kg, v.id AS pid, COALESCE(v.stock.is_available, false) AS avail,
-         TRY_CAST(NULLIF(regexp_extract(quantity, '^\s*([+-]?\d+)', 1), '') AS INTEGER) AS lead
+         NULLIF(regexp_extract(quantity, '^\s*([+-]?\d+)', 1), '') AS lead
   FROM f LEFT JOIN pack_options p ON p.id = f.quantity_option_id AND p.product_id = f.product_id
   LEFT JOIN veg_products v ON v.id = p.product_id AND v.is_active
 ), s AS (
   SELECT *, CASE WHEN price IS NULL OR pid IS NULL THEN 'not_found' WHEN NOT avail THEN 'out_of_stock' ELSE 'ok' END AS status,
-         CASE WHEN lead IS NULL OR lead = 0 THEN 1 ELSE lead END AS q
+         CASE WHEN lead IS NULL OR TRY_CAST(lead AS DECIMAL(25,0)) = 0 THEN 1 ELSE TRY_CAST(lead AS DECIMAL(25,0)) END AS q
   FROM j
 )
 SELECT seq, position, product_id, quantity_option_id, status,
-       CASE WHEN status = 'ok' THEN q END AS qty,
+       CASE WHEN status = 'ok' THEN TRY_CAST(q AS INTEGER) END AS qty,
        CASE WHEN status = 'ok' THEN price END AS unit_price,
-       CASE WHEN status = 'ok' THEN CAST(price * q AS DECIMAL(20,2)) END AS total_price,
-       CASE WHEN status = 'ok' THEN CAST(pack_kg * q AS DECIMAL(20,2)) END AS quantity_kg
+       CASE WHEN status = 'ok' THEN TRY_CAST(price * q AS DECIMAL(20,2)) END AS total_price,
+       CASE WHEN status = 'ok' THEN TRY_CAST(pack_kg * q AS DECIMAL(20,2)) END AS quantity_kg
 FROM s

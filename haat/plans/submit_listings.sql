@@ -17,7 +17,8 @@ WITH r AS (
          list_sum(list_transform(items, lambda i: TRY_CAST(json_extract_string(i, '$.estimated_amount') AS DECIMAL(20,2)))) AS total
   FROM p
 ), d AS (
-  SELECT *, CASE WHEN NOT ok_json THEN 'bad_json' WHEN n = 0 THEN 'no_items' WHEN missing > 0 THEN 'missing_amount' END AS reason
+  SELECT *, CASE WHEN NOT ok_json THEN 'bad_json' WHEN n = 0 THEN 'no_items' WHEN missing > 0 THEN 'missing_amount'
+                 WHEN total >= 100000000 THEN 'amount_too_large' END AS reason
   FROM a
 ), acc AS (
   SELECT *, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS day FROM d WHERE reason IS NULL

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haat.session import use_utc
 from haat.sources.schemas import COPY_KEYS, TABLES, schema_of
@@ -59,6 +60,18 @@ class Catalog:
         key = COPY_KEYS.get(name)
         return df.dropDuplicates([key]) if key else df
 
+    def at_version(self, root: str, version: str | None = None) -> "Catalog":
+        """The same catalog with the changes of a committed version (the latest by default): whole
+        new tables replace the old ones, and tables named ``<name>_new`` are appended."""
+        from haat.sources.versions import committed_versions, latest_version, read_version
+
+        version = version or latest_version(self.spark, root)
+        names = committed_versions(self.spark, root).where(F.col("version") == version).select(F.explode("tables")).toPandas()["col"]
+        changed = {n: read_version(self.spark, root, n, version) for n in names if n in TABLES}
+        for name in {n.removesuffix("_new") for n in names if n.endswith("_new")} & set(TABLES):
+            changed[name] = changed.get(name, self.table(name)).unionByName(read_version(self.spark, root, f"{name}_new", version))
+        return self.with_tables(**changed)
+
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         """The same catalog with some tables replaced, e.g. by a job's new versions."""
         merged = dict(self._overrides)

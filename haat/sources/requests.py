@@ -173,12 +173,12 @@ def commands(cat: Catalog, kind: str, log: DataFrame | None = None) -> DataFrame
     return parsed.select("*", *[extract(F.col("v"), f).alias(f.name) for f in fields])
 
 
-def items(cmds: DataFrame, kind: str) -> DataFrame:
-    """One row per element of a command's ``items`` array with its 0-based position and
-    typed fields; commands without items contribute nothing."""
+def items(cmds: DataFrame, kind: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """One row per element of a command's ``items`` array with its 0-based position, typed
+    fields and the columns to ``keep``; commands without items contribute nothing."""
     arr = F.try_variant_get(F.col("items"), "$", "array<variant>")
-    exploded = cmds.select("seq", F.posexplode(arr).alias("position", "__it"))
-    return exploded.select("seq", F.col("position").cast("int").alias("position"),
+    exploded = cmds.select(*keep, F.posexplode(arr).alias("position", "__it"))
+    return exploded.select(*keep, F.col("position").cast("int").alias("position"),
                            *[extract(F.col("__it"), f).alias(f.name) for f in ITEM_FORMS[kind]],
                            F.col("__it").alias("item"))
 

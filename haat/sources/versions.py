@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haat.session import work_dir
 from haat.sources.schemas import DAY_COLUMNS, TABLES, schema_of
 
 
@@ -53,6 +54,14 @@ def write_tables(root: str, version: str, tables: dict[str, DataFrame],
     return written
 
 
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.  For a step from which several
+    tables derive: none of them repeats its work, or depends on an executor that may be lost."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def commit(spark: SparkSession, root: str, version: str, names: list[str]) -> None:
     row = [(str(version), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), names)]
     spark.createDataFrame(row, "version string, committed_at timestamp, tables array<string>") \
@@ -80,7 +89,8 @@ def read_version(spark: SparkSession, root: str, name: str, version: str | None
     version = version or latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read.schema(schema_of(name)) if name in TABLES else spark.read  # an empty table has no file to ask
+    kind = name.removesuffix("_new")
+    reader = spark.read.schema(schema_of(kind)) if kind in TABLES else spark.read  # an empty table has no file to ask
     found = reader.parquet(table_path(root, version, name))
     return found.drop("day") if name in DAY_COLUMNS else found
 

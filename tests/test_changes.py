@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from haat.plans import accounts, hub, jobs, ordering
+from haat.plans import accounts, hub, jobs, listing_changes, ordering
 from haat.sources import requests as rq
 from tests.tiny import D, catalog, request, ts
 
@@ -143,3 +143,34 @@ def test_batches_and_expenses_take_defaults_and_numbers(spark):
     exp = {r.seq: r for r in hub.record_expenses(cat).result.collect()}
     assert exp[3].reason == "missing_field" and exp[4].payment_mode == "cash"
     assert exp[4].recorded_by == "admin:2" and str(exp[4].expense_date) == "2024-01-10"
+
+
+def test_amounts_that_do_not_fit_refuse_only_their_own_request(spark):
+    item = {"product_id": 1, "quantity_option_id": 5, "quantity": "99999999999"}
+    offer = {"product_id": 1, "product_name": "Tomato", "estimated_qty_kg": 1, "price_per_kg": 1, "estimated_amount": 99999999}
+    reqs = [request(1, "place_order", {"address_id": 100, "items": [item]}, "2024-01-10 09:00:00", 7),
+            request(2, "place_order", {"address_id": 100, "items": [dict(item, quantity="9" * 40)]}, "2024-01-10 09:01:00", 7),
+            request(3, "place_order", {"address_id": 100, "items": [dict(item, quantity="3")]}, "2024-01-10 09:02:00", 7),
+            request(4, "submit_listing", {"farmer_name": "F", "village": "V", "items": [offer, offer]}, "2024-01-10 09:03:00", 7),
+            request(5, "submit_listing", {"farmer_name": "F", "village": "V", "items": [offer]}, "2024-01-10 09:04:00", 7)]
+    cat = catalog(spark, app_requests=reqs, app_users=[USER], veg_products=[PRODUCT], pack_options=PACKS)
+    orders = ordering.place_orders(cat)
+    assert {r.seq: r.reason for r in orders.result.collect()} == {1: "amount_too_large", 2: "amount_too_large", 3: None}
+    [line, none, _] = ordering.price_order_lines(cat).orderBy("seq").collect()
+    assert (line.status, line.qty, line.total_price) == ("ok", None, D("12049999999879.50")) and none.total_price is None
+    listings = listing_changes.submit_listings(cat)
+    assert {r.seq: r.reason for r in listings.result.collect()} == {4: "amount_too_large", 5: None}
+    assert [r.estimated_total for r in listings.tables["farmer_listings_new"].collect()] == [D(99999999)]
+    [note] = listings.tables["notifications_new"].collect()
+    assert note.title == "New Farmer Listing: FARM-20240110-0001" and note.body == "F from V — Est. ₹9,99,99,999 — 1 item(s)"
+    [note] = orders.tables["notifications_new"].collect()
+    assert note.body == "₹362 · 1 items · COD · Tungal"
+
+
+def test_assignments_name_known_agents_orders_and_types(spark):
+    reqs = [request(i, "assign_agent", dict({"agent_id": 3, "order_id": 1, "type": "both"}, **body), "2024-01-10 09:00:00")
+            for i, body in enumerate([{}, {"agent_id": 9}, {"order_id": 5}, {"type": "drone"}, {"order_id": 0, "listing_id": 0, "type": ""}])]
+    changes = jobs.assign_agents(catalog(spark, app_requests=reqs, agents=[AGENT], market_orders=[STORED_ORDER]))
+    got = {r.seq: r for r in changes.result.collect()}
+    assert [got[i].reason for i in range(5)] == [None, "unknown_agent", "unknown_order", "invalid_type", None]
+    assert (got[4].order_id, got[4].listing_id, got[4].type) == (None, None, "delivery")
