@@ -23,19 +23,19 @@ def one_row(parts: list[DataFrame]) -> DataFrame:
 
 
 def time_pieces(ts: str) -> list[Column]:
-    """Pieces of a timestamp for numbering rows in time order: its seconds."""
-    return [F.date_trunc("second", ts)]
+    """Pieces of a timestamp for numbering rows in time order: its day, hour and second."""
+    return [F.date_trunc(unit, ts) for unit in ("day", "hour", "second")]
 
 
 def positions(df: DataFrame, order: list[Column], name: str = "position", partition: list[str] | None = None,
               pieces: list[Column] | None = None, descending: bool = False) -> DataFrame:
     """Add a 1-based position in ``order``, restarting per ``partition`` key if given.
 
-    ``pieces`` are values that sort as the leading order keys do (``descending`` if those
-    do), such as the second of a timestamp.  Rows are then numbered within their piece and
-    each piece starts after the rows of the pieces before it.  No task sorts more rows than
-    one piece holds; the counts of all pieces go through one task per partition key, so
-    pieces should follow time, not the number of rows.  Without pieces the numbering runs
+    ``pieces`` are values, coarse to fine, that sort as the leading order keys do (``descending`` if
+    those do), such as the day, hour and second of a timestamp.  Rows are numbered within their finest
+    piece; each piece starts after the pieces before it in the next coarser one, and so on.  So no task
+    sorts more rows than the finest piece holds or adds up more counts than a coarser one has parts;
+    only the coarsest pieces of a partition key all meet.  Without pieces the numbering runs
     per partition (or, with no partition, in a single task, which is meant for bounded
     inputs only: a fixed catalog, the agents, a top-k page)."""
     keys = list(partition or [])
@@ -44,9 +44,17 @@ def positions(df: DataFrame, order: list[Column], name: str = "position", partit
         return df.withColumn(name, F.row_number().over(w))
     names = [f"__piece{i}" for i in range(len(pieces))]
     cut = df.withColumns(dict(zip(names, pieces)))
-    before = Window.partitionBy(*keys).orderBy(*[F.col(n).desc() if descending else F.col(n).asc() for n in names])
-    starts = cut.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("__n")).select(*keys, *names, F.coalesce(
-        F.sum("__n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__start"))
+    counts = cut.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("__n"))
+    starts = None
+    for depth in range(len(names)):
+        *above, last = names[:depth + 1]
+        before = Window.partitionBy(*keys, *above).orderBy(F.col(last).desc() if descending else F.col(last).asc())
+        level = counts if depth == len(names) - 1 else counts.groupBy(*keys, *above, last).agg(F.sum("__n").alias("__n"))
+        level = level.select(*keys, *above, last, F.coalesce(
+            F.sum("__n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__ahead"))
+        if starts is not None:
+            level = level.join(starts, keys + above).withColumn("__ahead", F.col("__ahead") + F.col("__start")).drop("__start")
+        starts = level.withColumnRenamed("__ahead", "__start")
     within = Window.partitionBy(*keys, *names).orderBy(*order)
     return cut.withColumn("__in_piece", F.row_number().over(within)).join(starts, keys + names).withColumn(
         name, F.col("__start") + F.col("__in_piece")).drop(*names, "__in_piece", "__start")

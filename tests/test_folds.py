@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from haat.operators.rows import carry_forward, positions
+from haat.operators.rows import carry_forward, positions, time_pieces
 from haat.plans import logins, ordering
 from tests.tiny import catalog, request, ts
 
@@ -106,6 +106,21 @@ def test_rate_limit_matches_brute_force_across_days(spark):
     assert {r.seq: (r.window_start, r.hit_in_window, r.limited) for r in got} == expected
 
 
+def test_rate_limit_follows_a_client_that_never_pauses(spark):
+    rng = random.Random(9)
+    busy = sorted(rng.choice([rng.uniform(0, 3000), rng.randrange(0, 3000, 5)]) for _ in range(900))  # with equal times
+    hits = [("busy", t) for t in busy] + [(f"c{i % 40}", rng.uniform(0, 3000)) for i in range(900)]
+    reqs, expected = [], {}
+    for client in {c for c, _ in hits}:
+        own = sorted(t for c, t in hits if c == client)
+        for t, (start, n, limited) in zip(own, brute_windows([round(t * 60) for t in own], span=900)):
+            seq = len(reqs) + 1
+            reqs.append(request(seq, "send_otp", {"mobile": "1"}, str(T0 + dt.timedelta(seconds=round(t * 60))), client=client))
+            expected[seq] = (T0 + dt.timedelta(seconds=start), n, limited)
+    got = logins.flag_rate_limited(catalog(spark, app_requests=reqs + reqs[:9]))
+    assert {r.seq: (r.window_start, r.hit_in_window, r.limited) for r in got.collect()} == expected
+
+
 def test_otp_outcomes_follow_the_login_service(spark):
     m = "5000000009"
     # Made-up login traffic for one phone: wrong codes, lock-out, re-send, success, expiry.
@@ -150,3 +165,5 @@ def test_bucketed_positions_equal_a_global_numbering(spark):
     got = positions(df, [F.col("t").desc(), F.col("id").desc()], pieces=[F.to_date("t")], descending=True).collect()
     ranked = sorted(rows, key=lambda r: (r[1], r[0]), reverse=True)
     assert {r.id: r.position for r in got} == {r[0]: i + 1 for i, r in enumerate(ranked)}
+    levels = positions(df, [F.col("t"), F.col("id")], pieces=time_pieces("t")).collect()
+    assert {r.id: r.position for r in levels} == {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
