@@ -1,13 +1,13 @@
 """Approximate nearest neighbours with balanced posting lists.
 
 Vectors are clustered into lists of about equal size.  A vector near the boundary of several
-lists is stored in each of them, which are found through a graph of the centroids held in memory.  A query
-reads all lists whose centroids are at most a given ratio farther than the nearest one, and
-never less than a fixed share of all lists.  Distances to the vectors of these lists are exact."""
+lists is stored in each of them.  A query searches a graph of the lists' centroids, held in memory,
+and reads the nearest ones that it finds, but none that is much farther than the first.  How many
+and how much farther is fitted on sample queries whose true neighbours are known.  Distances to the
+vectors of the lists read are exact."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +24,11 @@ LIST_SIZE, MOST_LISTS, CHUNK = 100, 4096, 20_000
 SAMPLE = 60_000
 #: A vector goes to lists up to so many times as far as the nearest, and to so many at most.
 STORE_RATIO, STORE_LISTS = 1.05, 4
-#: A query reads all lists up to so many times as far as the nearest, and this share of all at least.
-READ_RATIO, READ_SHARE = 1.2, 0.25
+#: Queries that reading is fitted on, and the shares of their neighbours that the number of lists and
+#: the distance ratio must each let through.
+FIT_QUERIES, FIT_COUNT, FIT_RATIO = 400, 0.96, 0.99
+#: Neighbouring lists that one task holds, so that a query gets one result from all of them.
+SHELF = 64
 
 
 def balanced_centroids(vectors: np.ndarray, size: int, seed: int = 7) -> np.ndarray:
@@ -98,14 +101,28 @@ def stored_in(graph: CentroidGraph, vectors: np.ndarray) -> Iterator[tuple[int,
     yield from zip(row.tolist(), found[row, column].tolist())
 
 
-def read_by(centroids: np.ndarray, queries: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row of ``queries`` and list, for each list that it reads: those within ``READ_RATIO``, and
-    at least ``READ_SHARE`` of all and ``least``.  That is a good part of all lists, so each centroid is compared."""
-    far = (queries * queries).sum(1)[:, None] + (centroids * centroids).sum(1) - 2 * queries @ centroids.T
-    far = np.sqrt(np.maximum(far, 0))
-    place = min(max(least, math.ceil(READ_SHARE * far.shape[1])), far.shape[1]) - 1
-    limit = np.maximum(READ_RATIO * far.min(1), np.partition(far, place, 1)[:, place])
-    return np.nonzero(far <= limit[:, None])
+def reading_limits(graph: CentroidGraph, sample: np.ndarray, k: int) -> tuple[int, float]:
+    """How many lists a query must read to find its ``k`` nearest vectors, and how much farther than
+    the nearest list these are.  In a sample neighbours are farther apart than in the whole table, so
+    there the limits find more."""
+    places, ratios = [k + 1], [1.0]
+    for query in sample[:: max(1, len(sample) // FIT_QUERIES)]:
+        near = np.argsort(((sample - query) ** 2).sum(1), kind="stable")[1:k + 1]
+        far = np.sqrt(((graph.centroids - query) ** 2).sum(1))
+        place = np.argsort(np.argsort(far))
+        best = np.full(len(near), len(far))
+        for row, where in stored_in(graph, sample[near]) if len(near) else ():
+            best[row] = min(best[row], place[where])
+        places += (best + 1).tolist()
+        ratios += (np.sort(far)[best] / max(far.min(), 1e-12)).tolist()
+    return int(np.ceil(np.quantile(places, FIT_COUNT))), float(np.quantile(ratios, FIT_RATIO)) + 1e-6
+
+
+def read_by(graph: CentroidGraph, queries: np.ndarray, most: int, ratio: float) -> Iterator[np.ndarray]:
+    """The lists that each query reads, in their order."""
+    found, far = graph.search(queries, most)
+    for lists, distance in zip(found, far):
+        yield np.sort(lists[distance <= ratio * distance[0]])
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -132,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     entries = materialise(usable(vectors).withColumn("place", F.dense_rank().over(same)).where(F.col("place") <= k + 1)
                           .groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vectors")
     asked = usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = materialise(asked.withColumn("asks", F.min("vec_id").over(Window.partitionBy("vector"))), "queries")
+    asked = materialise(asked.join(asked.groupBy("vector").agg(F.min("vec_id").alias("asks")), "vector"), "queries")
     schema = "query_id long, rank int, vec_id long, score double"
     n = entries.count()
     if not n:
@@ -142,7 +159,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                       [entries.first().vector], np.float32)
     lists = min(MOST_LISTS, -(-n // LIST_SIZE))
     centroids = balanced_centroids(sample, max(1, -(-len(sample) // lists)))
-    parts = -(-n * 2 // (len(centroids) * CHUNK))
+    most, ratio = reading_limits(CentroidGraph(centroids), sample, k)
+    parts = -(-n * 2 * SHELF // (len(centroids) * CHUNK))
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         graph = CentroidGraph(centroids)
@@ -155,33 +173,38 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 yield out[["list", "vector", "ids"]]
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        graph = CentroidGraph(centroids)
         for batch in batches:
-            for at in range(0, len(batch), 32):
-                some = batch.iloc[at:at + 32]
-                row, where = read_by(centroids, np.stack(some["vector"]).astype(np.float32), k + 1)
-                yield pd.DataFrame({"list": where, "asks": some["asks"].to_numpy()[row],
-                                    "vector": some["vector"].to_numpy()[row]})
-
-    postings = entries.mapInPandas(store, "list int, vector array<double>, ids array<long>").withColumn(
-        "part", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(parts)).cast("int"))
-    readers = asked.where("asks = vec_id").mapInPandas(route, "list int, asks long, vector array<double>").withColumn(
+            rows = []
+            for at in range(0, len(batch), 256):
+                some = batch.iloc[at:at + 256]
+                for asks, vector, lists in zip(some["asks"], some["vector"], read_by(graph, np.stack(some["vector"]).astype(np.float32), most, ratio)):
+                    shelves, first = np.unique(lists // SHELF, return_index=True)
+                    rows += [(shelf, asks, vector, part) for shelf, part in zip(shelves, np.split(lists, first[1:]))]
+            yield pd.DataFrame(rows, columns=["shelf", "asks", "vector", "lists"])
+
+    # A shelf that holds more vectors than a task should is dealt to parts, each of which all its readers ask.
+    postings = entries.mapInPandas(store, "list int, vector array<double>, ids array<long>").withColumns({
+        "shelf": F.floor(F.col("list") / SHELF).cast("int"), "part": F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(parts)).cast("int")})
+    readers = asked.where("asks = vec_id").mapInPandas(route, "shelf int, asks long, vector array<double>, lists array<int>").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def compare(asking: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asking) and len(stored):
-            table, first = np.stack(stored["vector"]), np.array([ids[0] for ids in stored["ids"]])
-            for asks, vector in zip(asking["asks"], asking["vector"]):
-                far = np.sqrt(((table - vector) ** 2).sum(1))
-                if len(far) > 4 * k:
-                    near = np.flatnonzero(far <= np.partition(far, k)[k])
-                else:
-                    near = np.arange(len(far))
-                for i in near[np.lexsort((first[near], far[near]))][:k + 1]:
-                    out += [(asks, vec_id, far[i]) for vec_id in stored["ids"].iat[i]]
+            stored = stored.sort_values("list")
+            table, where = np.stack(stored["vector"]), stored["list"].to_numpy()
+            ids, first = stored["ids"].to_numpy(), np.array([some[0] for some in stored["ids"]])
+            for asks, vector, lists in zip(asking["asks"], asking["vector"], asking["lists"]):
+                rows = np.flatnonzero(np.isin(where, lists))
+                rows = rows[np.unique(first[rows], return_index=True)[1]]  # a vector may stand in several of the lists
+                far = np.sqrt(((table[rows] - vector) ** 2).sum(1))
+                near = np.flatnonzero(far <= np.partition(far, k)[k]) if len(far) > k + 1 else np.arange(len(far))
+                for i in near[np.lexsort((first[rows[near]], far[near]))][:k + 1]:
+                    out += [(asks, vec_id, far[i]) for vec_id in ids[rows[i]]]
         return pd.DataFrame(out, columns=["asks", "vec_id", "score"])
 
-    found = (readers.groupBy("list", "part").cogroup(postings.groupBy("list", "part"))
+    found = (readers.groupBy("shelf", "part").cogroup(postings.groupBy("shelf", "part"))
              .applyInPandas(compare, "asks long, vec_id long, score double")
              .groupBy("asks", "vec_id").agg(F.min("score").alias("score")))
     nearest = Window.partitionBy("asks").orderBy("score", "vec_id")
