@@ -11,33 +11,41 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is not markup, a tag, or text.
+#: Attributes of a tag.  A quote counts only after an equals sign; one that never closes runs to the end.
+ATTRIBUTES = r"""(?:[^>=]|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*+"""
+#: A comment, an element whose content is not markup, a tag, or text.  Whatever opens and never closes runs
+#: to the end, so each character is read once, however broken the page is.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|title|noscript|iframe|svg|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|title|noscript|iframe|svg|math)\b" + ATTRIBUTES + r"(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)(" + ATTRIBUTES + r")(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|([^<]++|<)", re.S | re.I)
 SPACES = re.compile(r"[ \t-\r]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
-                   "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
+BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
+                   "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Running text has so many characters for each tag, at least.
 TEXT_PER_TAG = 40
 #: Elements that never hold the article, by tag, and those that rarely do, by words of their class, id or role.
-ASIDE_TAGS = frozenset("nav header footer aside form button select menu head dialog".split())
+ASIDE_TAGS = frozenset("nav header footer aside button select menu head dialog".split())
 ASIDE_WORDS = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|popup|modal"""
-    r"""|menu|nav\w*|breadcrumbs?|sidebar|side-bar|widget|header|masthead|footer|comments?|disqus|replies|respond"""
+    r"""|menu|nav\w*|notices?|breadcrumbs?|sidebar|side-bar|widget|header|masthead|footer|comments?|disqus|replies|respond"""
     r"""|subscribe|newsletter|login|complementary|contentinfo)(?![a-z])""", re.I)
 #: Words that name link lists and buttons, but also what a text is about.
-TOPIC_WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:notice|related|share|sharing|social|search)(?![a-z])""", re.I)
+TOPIC_WORDS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:related|share|sharing|social|search)(?![a-z])""", re.I)
 #: Adverts and reader comments, which can be longer than the article.
-NEVER_TEXT = re.compile(r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:ads?|advert\w*|sponsor\w*|comments?|disqus|replies|respond)(?:[-_](?:list|area|section|thread))?(?=["'\s]|$)""", re.I)
+NEVER_TEXT = re.compile(
+    r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:ads?|advert\w*|sponsor\w*|(?:(?:user|reader|visitor|guest|article|post|page)s?[-_])?(?:comments?|disqus|replies|respond))"""
+    r"""(?:[-_](?:list|area|section|thread|wrapper|container))?(?=["'\s]|$)|\bclass\s*=\s*["']?(?:[^"'>]*\s)?discussions?(?=["'\s]|$)""", re.I)
+#: How surely an element is an aside: by a word that may be its topic, by its kind, or whatever its length.
+TOPIC, ASIDE, NEVER = 1, 2, 3
 #: An end tag that is missing is implied by the next tag of these.
 IMPLIED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("article aside body div html main section table td th ul ol dl blockquote".split())
@@ -49,9 +57,20 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.parent, self.chars, self.link_chars, self.links = ["body"], [0], [0], [0], [0]
         self.blocks: list[list[tuple[int, str]]] = []
-        self.named: dict[int, str] = {}  # attributes of elements that may be asides
+        self.asides: dict[int, int] = {}  # elements that may be asides
         self.fresh = True
         stack, hidden = [0], None
+        # Open elements by tag, in all and since each element that bounds a search, so no search is in vain.
+        self.open, scopes = Counter(), [Counter()]
+
+        def close(at: int) -> None:
+            while len(stack) > at:
+                gone = self.tag[stack.pop()]
+                self.open[gone] -= 1
+                scopes[-1][gone] -= 1
+                if gone in SCOPES:
+                    scopes.pop()
+
         for found in TOKEN.finditer(source):
             text = found[5]
             if text is not None:
@@ -68,30 +87,37 @@ class Page:
                 continue
             self.fresh |= name in BLOCKS
             if found[2]:
-                at = next((k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] == name), 0)
-                if at:
-                    del stack[at:]
+                if self.open[name]:
+                    close(next(k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] == name))
             else:
                 closes = IMPLIED.get(name, ("p",) if name in BLOCKS else ())
-                for k in range(len(stack) - 1, 0, -1):
-                    if self.tag[stack[k]] in closes:
-                        del stack[k:]
-                        break
-                    if self.tag[stack[k]] in SCOPES:
-                        break
+                if any(scopes[-1][tag] for tag in closes):
+                    close(next(k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] in closes))
                 self.tag.append(name)
                 self.parent.append(stack[-1])
                 self.chars.append(0)
                 self.link_chars.append(0)
                 self.links.append(0)
                 stack.append(len(self.tag) - 1)
+                self.open[name] += 1
+                if name in SCOPES:
+                    scopes.append(Counter())
+                scopes[-1][name] += 1
             if hidden is not None and (len(stack) <= hidden or stack[hidden] != hidden_node):
                 hidden = None
             if hidden is None and not found[2]:
                 if name in ASIDE_TAGS:
                     hidden, hidden_node = len(stack) - 1, stack[-1]
-                elif found[4] and name not in ("article", "main") and name not in HEADINGS and (ASIDE_WORDS.search(found[4]) or TOPIC_WORDS.search(found[4])):
-                    self.named[stack[-1]] = found[4]
+                elif kind := self._aside(name, found[4]):
+                    self.asides[stack[-1]] = kind
+
+    @staticmethod
+    def _aside(name: str, attributes: str) -> int:
+        if name in ("article", "main") or name in HEADINGS:
+            return 0
+        if not attributes:
+            return ASIDE * (name == "form")
+        return NEVER if NEVER_TEXT.search(attributes) else ASIDE if name == "form" or ASIDE_WORDS.search(attributes) else TOPIC * bool(TOPIC_WORDS.search(attributes))
 
     def _text(self, stack: list[int], text: str) -> None:
         if self.fresh or not self.blocks:
@@ -100,14 +126,15 @@ class Page:
         self.blocks[-1].append((stack[-1], text))
         size = len(SPACES.sub(" ", text).strip())
         self.chars[stack[-1]] += size
-        if any(self.tag[k] == "a" for k in stack):
+        if self.open["a"]:
             self.link_chars[stack[-1]] += size
 
     def drop_asides(self) -> list[bool]:
-        """Which elements are in an aside by its name; their text no longer counts.  An element
-        that holds most of the page is none, nor is running text whose name may be its topic."""
+        """Which elements are in an aside; their text no longer counts.  An element that holds most
+        of the page is none (many servers wrap whole pages in a form), nor is running text whose name may
+        be its topic."""
         n, dropped = len(self.tag), [False] * len(self.tag)
-        if not self.named:
+        if not self.asides:
             return dropped
         chars, link_chars, tags = self.chars[:], self.link_chars[:], [0] * n
         for k in range(n - 1, 0, -1):
@@ -115,14 +142,14 @@ class Page:
             chars[up] += chars[k]
             link_chars[up] += link_chars[k]
             tags[up] += tags[k] + 1
-        page, never = chars[0], {k for k, name in self.named.items() if NEVER_TEXT.search(name)}
+        page = chars[0]
         for k in range(1, n):
-            dropped[k] = k in never or dropped[self.parent[k]]
+            dropped[k] = self.asides.get(k) == NEVER or dropped[self.parent[k]]
             page -= chars[k] if dropped[k] and not dropped[self.parent[k]] else 0
         for k in range(1, n):
-            if k in self.named and not dropped[k] and not dropped[self.parent[k]]:
+            if k in self.asides and not dropped[k] and not dropped[self.parent[k]]:
                 text = chars[k] >= TEXT_PER_TAG * max(1, tags[k]) and 10 * link_chars[k] <= chars[k]
-                dropped[k] = 2 * chars[k] <= page and not (text and not ASIDE_WORDS.search(self.named[k]))
+                dropped[k] = 2 * chars[k] <= page and not (text and self.asides[k] == TOPIC)
             dropped[k] = dropped[k] or dropped[self.parent[k]]
             if dropped[k]:
                 self.chars[k] = self.link_chars[k] = 0

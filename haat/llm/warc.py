@@ -162,8 +162,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     """Records of archives (``path``, ``bytes``): ``page_id``, ``url``, ``record_type``,
     ``payload_bytes`` and ``payload_digest`` (both of the full payload), ``refers_to`` and
     ``payload`` (null for revisits).  An archive is read in ranges of ``split_bytes``."""
-    ranges = (archives.where("bytes > 0").select("path", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start"))
-              .repartition(F.col("path"), F.col("start")))
+    ranges = (archives.where("bytes > 0").select("path", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start")))
+    # The ranges are a tiny table, which Spark would merge into one task without a number.
+    ranges = ranges.repartition(max(1, ranges.count()), "path", "start")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -2,6 +2,9 @@
 
 import base64
 import hashlib
+import time
+
+from pyspark.sql import functions as F
 
 from haat.llm.main_text import Page, extract_main_text
 from haat.llm.warc import read_archives, write_archives
@@ -13,6 +16,7 @@ def test_archives_give_every_page_back(spark, scratch):
     pages += [(70, None, "same"), (71, "u\r\nv", "same"), (72, "u", None), (73, "u", ""), (74, "u", "same"), (None, "u", "same")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
     archives = write_archives(table, f"{scratch}/warc")
+    assert read_archives(archives, 3000).select(F.spark_partition_id()).distinct().count() > 4  # read by several tasks
     for split in (3000, 1 << 20):  # ranges shorter than a record, and one that holds a whole file
         got = {r.page_id: r for r in read_archives(archives, split).collect()}
         assert len(got) == len(pages)
@@ -53,6 +57,24 @@ def test_main_text_in_elements_with_names_of_asides():
     assert Page(page).text().split("\n") == ["Title", long, long, "Related work", long, long]
 
 
+def test_main_text_of_forms_tables_comments_and_notices():
+    long = "This sentence is here so that the paragraph has a usual length."
+    assert Page(f'<form id="page"><div><h1>Title</h1><p>{long}<p>{long}</div></form>').text().split("\n") == ["Title", long, long]
+    assert Page(f"<p>{long}<table><tr><td>Apples</td><td>12</td></tr></table><p>{long}").text().split("\n") == [long, "Apples", "12", long]
+    for name in ("user-comments", "discussion", "notice", "reader_comments-list"):
+        page = f"<div><h1>Title</h1>{f'<p>{long}' * 4}</div><div class='{name}'>{f'<p>I agree. {long}' * 3}</div>"
+        assert Page(page).text().split("\n") == ["Title"] + [long] * 4, name
+    assert Page(f"<div class='post has-comments'><p>{long}<section id=discussion><h2>Discussion</h2><p>{long}</section></div>").text().split("\n") == [
+        long, "Discussion", long]
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    for piece in ("<a ", "<b>", "<b", "<a '", '<a href="', "<!", "</", "<p><b>", "<td><b><h1></h1>", "<a x='<a' ", "<script", "</b>", "<script ", "= <x ="):
+        began = time.process_time()
+        Page(piece * (1_000_000 // len(piece))).text()
+        assert time.process_time() - began < 20, piece
+
+
 def test_main_text_table(spark):
     table = spark.createDataFrame([(1, None, None), (2, "u", "<p>x</p>"), (2, "u", "<p>x</p>")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(table).collect()) == [(1, ""), (2, "x"), (2, "x")]
