@@ -20,7 +20,7 @@ from haat.operators.changes import Changes
 from haat.session import work_dir
 from haat.sources import requests as rq
 from haat.sources.catalog import Catalog
-from haat.sources.versions import read_version, write_tables
+from haat.sources.versions import keep, read_version, write_tables
 
 MONTH_START, MONTH_END = "2024-01-01", "2024-01-31"
 AS_OF = "2024-01-31 23:59:59"
@@ -59,6 +59,19 @@ def daily_finance_snapshot(spark, root):
     return conform(read_version(spark, out, "daily_finance").drop("day"), finance.DAILY_FINANCE)
 
 
+def refresh_daily_finance(spark, root):
+    """Replay the request log, then write the daily finance table anew with only the changed days
+    recomputed; return these."""
+    cat, out = _cat(spark, root), work_dir(spark, "daily_finance")
+    write_tables(out, "stored", {"daily_finance": finance.daily_finance(cat, SPAN_START, MONTH_END)})
+    replay.replay_requests(cat).write(out, "replayed")
+    stored = read_version(spark, out, "daily_finance", "stored")
+    days = keep(finance.refresh_daily_finance(stored, *replay.changed_rows(cat, out, "replayed"), SPAN_START, MONTH_END), "changed_days")
+    table = stored.join(days, "summary_date", "left_anti").unionByName(days.drop("net_profit_before"))
+    write_tables(out, "updated", {"daily_finance": table}, {"daily_finance": "summary_date"})
+    return days
+
+
 def daily_finance_by_zone(spark, root): return finance.daily_finance_by_zone(_cat(spark, root), SPAN_START, MONTH_END)
 
 

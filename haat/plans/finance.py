@@ -273,6 +273,26 @@ def _daily_measures(orders: DataFrame, listings: DataFrame, jobs: DataFrame, exp
     return day.withColumn("gross_profit", profit).withColumn("net_profit", profit)
 
 
+REFRESH_DAILY_FINANCE = DAILY_FINANCE + ", net_profit_before decimal(23,2)"
+
+
+def refresh_daily_finance(stored: DataFrame, before: Catalog, after: Catalog, start, end) -> DataFrame:
+    """The days of the ``stored`` daily finance table that change, with their new measures.
+
+    ``before`` and ``after`` hold only the rows that changed, as they were and as they are.  All
+    measures are sums, so taking off what these rows gave and adding what they give now brings a day up to
+    date without reading its other rows, however long ago it was.  A day that loses all activity has
+    zeros."""
+    measures = [f.name for f in stored.schema.fields if f.name != "summary_date"]
+    signed = daily_finance(after, start, end).unionByName(
+        daily_finance(before, start, end).select("summary_date", *[(-F.col(c)).alias(c) for c in measures]))
+    change = signed.groupBy("summary_date").agg(*[F.sum(c).alias(f"__{c}") for c in measures]).where(
+        reduce(Column.__or__, [F.col(f"__{c}") != 0 for c in measures]))
+    days = change.join(stored, "summary_date", "left").fillna(0, measures)
+    return conform(days.select("summary_date", *[(F.col(c) + F.col(f"__{c}")).alias(c) for c in measures],
+                               F.col("net_profit").alias("net_profit_before")), REFRESH_DAILY_FINANCE)
+
+
 DAILY_FINANCE_BY_ZONE = DAILY_FINANCE.replace("summary_date date,", "summary_date date, zone string,")
 
 
