@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from haat.functions.nested import conform
 from haat.functions.time import day_key, ts_literal, to_instant
+from haat.operators.changes import Changes
 from haat.operators.numbering import number_text
 from haat.operators.rows import positions, time_pieces
 from haat.sources.catalog import Catalog
 from haat.sources.schemas import COPY_KEYS
-from haat.sources.versions import read_version, write_tables
+from haat.sources.versions import keep, read_version, write_tables
 
 MARKET_TABLES = ["veg_products", "pack_options", "agents", "app_users", "market_orders", "market_order_lines",
                  "farmer_listings", "agent_assignments", "agent_pings", "stock_batches", "expenses", "app_requests"]
@@ -232,41 +233,52 @@ ON_DELETE: dict[str, list[tuple[str, str, str]]] = {
 DELETE_WITH_REFERENCES = "table_name string, key bigint, action string, affected bigint"
 
 
-def delete_with_references(cat: Catalog, table: str, keys: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def delete_with_references(cat: Catalog, table: str, keys: DataFrame) -> Changes:
     """Delete rows of ``table`` by id under the declared reference actions.
 
-    A key still referenced by a ``restrict`` child is refused.  Allowed deletes remove
-    the row, remove ``cascade`` children (recursively one level, lines of orders) and
-    null the column of ``set_null`` children.  Returns the new tables and a report of
-    ``(table_name, key, action, affected)``: ``deleted``/``refused`` for the parent,
-    ``cascade``/``set_null`` counts per child table."""
-    k = keys.select(F.col(keys.columns[0]).cast("bigint").alias("__key")).distinct()
-    blockers = []
-    for child, col, action in ON_DELETE.get(table, []):
-        if action == "restrict":
-            blockers.append(cat.rows(child).select(F.col(col).alias("__key")).join(k, "__key", "left_semi").distinct())
-    for (child, items, col), parent_table in NESTED_REFERENCES.items():
-        if parent_table == table:
-            blockers.append(cat.table(child).select(F.explode(f"{items}.{col}").alias("__key")).join(k, "__key", "left_semi"))
-    blocked = reduce(DataFrame.unionByName, blockers).distinct() if blockers else k.where(F.lit(False))
-    allowed = k.join(blocked, "__key", "left_anti")
-    report = [allowed.select(F.lit(table).alias("table_name"), F.col("__key").alias("key"),
-                             F.lit("deleted").alias("action"), F.lit(1).cast("bigint").alias("affected")),
-              blocked.select(F.lit(table).alias("table_name"), F.col("__key").alias("key"),
-                             F.lit("refused").alias("action"), F.lit(0).cast("bigint").alias("affected"))]
-    parent = cat.table(table)
-    new_tables = {table: parent.join(allowed, parent["id"] == allowed["__key"], "left_anti")}
-    for child, col, action in ON_DELETE.get(table, []):
-        df = cat.table(child)
-        hit = df.join(allowed, df[col] == allowed["__key"], "left_semi")
-        report.append(hit.groupBy(F.col(col).alias("key")).agg(F.count(F.lit(1)).alias("affected")).select(
-            F.lit(child).alias("table_name"), "key", F.lit(action).alias("action"), "affected"))
+    A delete takes the rows that refer to it by ``cascade`` with it, and theirs in turn, however
+    deep, and clears ``set_null`` references to any of them.  If a ``restrict`` reference to any of these rows
+    exists, the whole delete is refused.  Each row on the way carries the key it goes with, so
+    all deletes are followed at once, one join for each declared reference.
+
+    The report has ``table_name, key, action, affected``: ``deleted`` or ``refused`` for each key, and per
+    referring table the rows that went with it (``cascade``) or lost it (``set_null``).  Stored copies of a
+    row count once.  Keys that no row has are left out."""
+    roots = cat.rows(table).select("id").join(keys.select(F.col(keys.columns[0]).cast("bigint").alias("id")).distinct(), "id", "left_semi")
+    going, steps, blocked = [(table, keep(roots.select(F.col("id").alias("root"), "id"), "deletes"))], [], []
+    for parent, gone in going:  # grows on the way
+        named = gone.select("root", F.col("id").alias("__parent"))
+        for child, column, action in ON_DELETE.get(parent, []):
+            hit = cat.rows(child).select("id", F.col(column).alias("__parent")).join(named, "__parent").select("root", "id").distinct()
+            if action == "restrict":
+                blocked.append(hit.select("root"))
+                continue
+            hit = keep(hit, "deletes")
+            steps.append((child, column, action, hit))
+            if action == "cascade":
+                going.append((child, hit))
+        for (child, items, column), referred in NESTED_REFERENCES.items():
+            if referred == parent:
+                blocked.append(cat.table(child).select(F.explode(f"{items}.{column}").alias("__parent")).join(named, "__parent").select("root"))
+    refused = keep(reduce(DataFrame.unionByName, blocked, roots.limit(0).withColumnRenamed("id", "root")).distinct(), "refused")
+
+    def line(rows: DataFrame, name: str, action: str) -> DataFrame:
+        return rows.groupBy(F.col("root").alias("key")).agg(F.count(F.lit(1)).alias("affected")).select(
+            F.lit(name).alias("table_name"), "key", F.lit(action).alias("action"), "affected")
+
+    report = [line(going[0][1].join(refused, "root", "left_anti"), table, "deleted"), line(refused, table, "refused").withColumn("affected", F.lit(0))]
+    tables: dict[str, DataFrame] = {}
+    for child, column, action, hit in [(table, "id", "cascade", going[0][1]), *steps]:
+        allowed = hit.join(refused, "root", "left_anti")
+        if hit is not going[0][1]:
+            report.append(line(allowed, child, action))
+        df, ids = tables.get(child, cat.table(child)), allowed.select(F.col("id").alias("__id")).distinct()
         if action == "cascade":
-            new_tables[child] = df.join(allowed, df[col] == allowed["__key"], "left_anti")
-        elif action == "set_null":
-            j = df.join(allowed, df[col] == allowed["__key"], "left")
-            new_tables[child] = j.withColumn(col, F.when(F.col("__key").isNull(), F.col(col))).select(*df.columns)
-    return new_tables, conform(reduce(DataFrame.unionByName, report), DELETE_WITH_REFERENCES)
+            tables[child] = df.join(ids, df["id"] == ids["__id"], "left_anti")
+        else:
+            cleared = F.when(F.col("__id").isNull(), F.col(column))
+            tables[child] = df.join(ids, df["id"] == ids["__id"], "left").withColumn(column, cleared).select(*df.columns)
+    return Changes(conform(reduce(DataFrame.unionByName, report), DELETE_WITH_REFERENCES), tables)
 
 
 PURGE_OLD_ROWS = "table_name string, kept bigint, dropped bigint"

@@ -39,21 +39,34 @@ def test_constraint_violations_find_each_broken_rule(spark):
 
 def test_deletes_cascade_null_or_refuse(spark):
     idle = dict(USER, id=9, mobile="+915000000009", is_active=False, addresses=[dict(ADDRESS, id=300)])
-    cat = catalog(spark, app_users=[USER, idle], market_orders=[STORED_ORDER], market_order_lines=[LINE],
-                  agent_assignments=[ASSIGNMENT])
+    cat = catalog(spark, app_users=[USER, idle], market_orders=[STORED_ORDER], market_order_lines=[LINE, LINE],
+                  agent_assignments=[ASSIGNMENT])  # made-up: the line is stored twice
     keys = spark.createDataFrame([(7,), (9,)], "id bigint")
-    tables, report = quality.delete_with_references(cat, "app_users", keys)
+    changes = quality.delete_with_references(cat, "app_users", keys)
+    tables, report = changes.tables, changes.result
     assert {r.id for r in tables["app_users"].collect()} == {7}
     assert {(r.key, r.action) for r in report.where(F.col("table_name") == "app_users").collect()} == {
         (7, "refused"), (9, "deleted")}
     orders = spark.createDataFrame([(1,)], "id bigint")
-    tables, report = quality.delete_with_references(cat, "market_orders", orders)
+    changes = quality.delete_with_references(cat, "market_orders", orders)
+    tables, report = changes.tables, changes.result
     assert tables["market_orders"].count() == 0 and tables["market_order_lines"].count() == 0
     assert [r.order_id for r in tables["agent_assignments"].collect()] == [None]
     assert {(r.table_name, r.action, r.affected) for r in report.collect()} == {
         ("market_orders", "deleted", 1), ("market_order_lines", "cascade", 1), ("agent_assignments", "set_null", 1)}
 
 
+def test_a_refusal_deep_in_a_cascade_refuses_the_whole_delete(spark):
+    # Product 1 takes pack 5 with it, which a line of product 2 names; product 2 takes pack 6.
+    cat = catalog(spark, veg_products=[PRODUCT, dict(PRODUCT, id=2), dict(PRODUCT, id=3)], pack_options=PACKS,
+                  market_order_lines=[dict(LINE, product_id=3)])
+    changes = quality.delete_with_references(cat, "veg_products", spark.createDataFrame([(1,), (2,), (3,), (4,)], "id bigint"))
+    assert {tuple(r) for r in changes.result.collect()} == {
+        ("veg_products", 1, "refused", 0), ("veg_products", 2, "deleted", 1), ("veg_products", 3, "refused", 0), ("pack_options", 2, "cascade", 1)}
+    assert {r.id for r in changes.tables["veg_products"].collect()} == {1, 3}
+    assert {r.id for r in changes.tables["pack_options"].collect()} == {5}
+
+
 def test_insert_new_keys_keeps_the_first_unseen(spark):
     existing = spark.createDataFrame([("+911",)], "mobile string")
     new = spark.createDataFrame([("+911", 1), ("+922", 3), ("+922", 2), ("+933", 4)], "mobile string, seq int")
