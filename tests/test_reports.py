@@ -125,8 +125,9 @@ def test_ordered_products_stay_and_repeated_ids_are_found(spark):
     got = {(r.row_key, r.rule, r.column_name) for r in quality.constraint_violations(
         cat, ["market_orders", "market_order_lines"]).collect()}
     assert got == {("1", "unique", "id"), ("902", "reference", "product_id")}
-    tables, report = quality.delete_with_references(cat, "veg_products", spark.createDataFrame([(PRODUCT["id"],)], "id bigint"))
-    assert [(r.key, r.action) for r in report.collect()] == [(PRODUCT["id"], "refused")] and tables["veg_products"].count() == 1
+    changes = quality.delete_with_references(cat, "veg_products", spark.createDataFrame([(PRODUCT["id"],)], "id bigint"))
+    assert [(r.key, r.action) for r in changes.result.collect()] == [(PRODUCT["id"], "refused")]
+    assert changes.tables["veg_products"].count() == 1
 
 
 def test_margins_use_all_stock_received_so_far(spark):
