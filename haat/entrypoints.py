@@ -64,7 +64,7 @@ def refresh_daily_finance(spark, root):
     recomputed; return these."""
     cat, out = _cat(spark, root), work_dir(spark, "daily_finance")
     write_tables(out, "stored", {"daily_finance": finance.daily_finance(cat, SPAN_START, MONTH_END)})
-    replay.replay_requests(cat).write(out, "replayed")
+    replay.replay_requests(cat).write(out, "replayed", parallel_writes=1)
     stored = read_version(spark, out, "daily_finance", "stored")
     days = keep(finance.refresh_daily_finance(stored, *replay.changed_rows(cat, out, "replayed"), SPAN_START, MONTH_END), "changed_days")
     table = stored.join(days, "summary_date", "left_anti").unionByName(days.drop("net_profit_before"))
@@ -167,7 +167,10 @@ def login_funnel(spark, root): return logins.login_funnel(_cat(spark, root))
 def live_otp_sessions(spark, root): return logins.live_otp_sessions(_cat(spark, root), "2024-01-31 12:00:00")
 
 
-def replay_request_log(spark, root): return _commit(spark, "replay", replay.replay_requests(_cat(spark, root)))
+def replay_request_log(spark, root):
+    changes = replay.replay_requests(_cat(spark, root))
+    changes.write(work_dir(spark, "replay"), MONTH_END, parallel_writes=1)
+    return changes.result
 
 
 # Quality and maintenance

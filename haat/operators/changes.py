@@ -19,9 +19,10 @@ class Changes:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rejects: DataFrame | None = None
 
-    def write(self, root: str, version: str) -> dict[str, str]:
-        """Persist every changed table and the rejects as one committed version."""
+    def write(self, root: str, version: str, parallel_writes: int = 4) -> dict[str, str]:
+        """Persist every changed table and the rejects as one committed version.  Writing fewer tables at
+        a time takes less of the driver's memory for their plans."""
         out = dict(self.tables)
         if self.rejects is not None:
             out["rejects"] = self.rejects
-        return write_tables(root, version, out)
+        return write_tables(root, version, out, parallel_writes=parallel_writes)
