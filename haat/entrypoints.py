@@ -64,7 +64,7 @@ def refresh_daily_finance(spark, root):
     recomputed; return these."""
     cat, out = _cat(spark, root), work_dir(spark, "daily_finance")
     write_tables(out, "stored", {"daily_finance": finance.daily_finance(cat, SPAN_START, MONTH_END)})
-    replay.replay_requests(cat).write(out, "replayed", parallel_writes=1)
+    replay.replay_requests(cat).write(out, "replayed")
     stored = read_version(spark, out, "daily_finance", "stored")
     days = keep(finance.refresh_daily_finance(stored, *replay.changed_rows(cat, out, "replayed"), SPAN_START, MONTH_END), "changed_days")
     table = stored.join(days, "summary_date", "left_anti").unionByName(days.drop("net_profit_before"))
@@ -169,7 +169,7 @@ def live_otp_sessions(spark, root): return logins.live_otp_sessions(_cat(spark,
 
 def replay_request_log(spark, root):
     changes = replay.replay_requests(_cat(spark, root))
-    changes.write(work_dir(spark, "replay"), MONTH_END, parallel_writes=1)
+    changes.write(work_dir(spark, "replay"), MONTH_END)
     return changes.result
 
 
