@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haat.sources.versions import keep
+
 
 def one_row(parts: list[DataFrame]) -> DataFrame:
     """Merge single-row aggregates that have disjoint columns into one row.
@@ -70,6 +72,24 @@ def top(df: DataFrame, order: list[Column], limit: int, offset: int = 0, name: s
     return ranked.where(F.col(name) > offset)
 
 
+def top_stored(df: DataFrame, key: str, order: list[Column], limit: int, offset: int = 0) -> DataFrame:
+    """``top`` of a table that may hold copies of its rows: of rows with the same ``key``, the first counts.
+
+    Copies stand side by side in ``order``, so the first rows as stored hold the page unless
+    copies fill it; then the search goes on without the keys found.  No row outside the pages moves."""
+    pages, found, size = [], [], 2 * (limit + offset)
+    while len(found) < limit + offset:
+        known = F.when(F.col(key).isNull(), F.lit(None in found)).otherwise(F.col(key).isin([k for k in found if k is not None]))
+        pages.append(keep((df.where(~known) if found else df).orderBy(*order).limit(size), "page"))
+        keys = [r[0] for r in pages[-1].select(key).collect()]
+        found += set(keys)
+        if len(keys) < size:
+            break
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    rows = reduce(DataFrame.unionByName, pages, df.limit(0)).withColumn("__copy", first).where("__copy = 1").drop("__copy")
+    return top(rows, order, limit, offset)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], value_cols: list[str],
                    count_name: str | None = None) -> DataFrame:
     """Last write wins: per key, the value columns of the row greatest in ``order``.

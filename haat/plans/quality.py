@@ -4,7 +4,7 @@ number audits, key-respecting inserts, reference-aware deletes, snapshots and pu
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,55 +117,61 @@ def _row_rules(t: str) -> list[Column]:
     return checks
 
 
+# Keys that rows own (unique columns, and the addresses of each user) or refer to.
+ADDRESSES = "app_users.addresses"
+KEYS = sorted({f"{t}.{c}" for t, columns in UNIQUE.items() for c in columns} | {ADDRESSES})
+
+
+def _key_uses(cat: Catalog, t: str) -> DataFrame:
+    """One row for each key that a row of ``t`` owns or refers to: ``space`` (which of ``KEYS``),
+    ``key``, ``owned``, ``stored`` (a hash of the whole row where the table may hold copies of it),
+    and for reports the row's id, the column and its value."""
+    df = cat.table(t)
+    stored = F.xxhash64(*df.columns) if t in COPY_KEYS else F.lit(None).cast("bigint")
+
+    def use(space: str, key: Column, owned: bool, column: str | None, value: Column | None = None) -> Column:
+        return F.struct(F.lit(KEYS.index(space)).alias("space"), key.cast("string").alias("key"), F.lit(owned).alias("owned"),
+                        (stored if owned else F.lit(None).cast("bigint")).alias("stored"), F.lit(column).cast("string").alias("column_name"),
+                        (key if value is None else value).cast("string").alias("value"))
+
+    def address(user: Column, address_id: Column) -> Column:
+        return F.concat(F.coalesce(user.cast("string"), F.lit("")), F.lit(":"), F.coalesce(address_id.cast("string"), F.lit("")))
+
+    uses = [F.array(*[use(f"{t}.{c}", F.col(c), True, c) for c in UNIQUE.get(t, [])],
+                    *[use(f"{rt}.{rc}", F.col(c), False, c) for (child, c), (rt, rc) in REFERENCES.items() if child == t])]
+    for (child, items, c), rt in NESTED_REFERENCES.items():
+        if child == t:
+            uses.append(F.transform(f"{items}.{c}", partial(lambda space, name, x: use(space, x, False, name), f"{rt}.id", f"{items}.{c}")))
+    if t == "app_users":
+        uses.append(F.transform(F.filter("addresses.id", lambda x: x.isNotNull()), lambda x: use(ADDRESSES, address(F.col("id"), x), True, None)))
+    if t == "market_orders":  # an order's address must be one of its user's addresses
+        uses.append(F.array(use(ADDRESSES, address(F.col("user_id"), F.col("address_id")), False, "address_id", F.col("address_id"))))
+    found = F.concat(*[F.coalesce(x, F.array().cast("array<struct<space:int,key:string,owned:boolean,stored:bigint,column_name:string,value:string>>"))
+                       for x in uses])
+    return df.select(F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.explode(found).alias("use")).select(
+        "table_name", "row_key", "use.*").where("key is not null")
+
+
 def constraint_violations(cat: Catalog, tables: list[str] | None = None) -> DataFrame:
     """Every row that breaks a declared rule, one row per (row, rule, column).
 
     Row-local rules (required, length, allowed values) are evaluated together in one
-    pass per table (an array of failed checks, exploded); unique keys are a grouped count
-    in which identical copies of an exported row count once, but two different rows with
-    the same id are a repeat; references are anti-joins.  Copies are collapsed in the
-    result, so whole rows are never shuffled."""
+    pass per table (an array of failed checks, exploded).  Unique keys and references of all
+    tables share one grouped pass: a key is at fault if two different rows own it, or if rows
+    refer to it and none owns it.  Identical copies of an exported row count once.  A second scan
+    names the rows that use the few keys at fault, so whole rows are never shuffled."""
     names = tables or [t for t in MARKET_TABLES if t in REQUIRED]
-    parts: list[DataFrame] = []
+    parents = [rt for (t, _), (rt, _) in REFERENCES.items() if t in names] + [rt for (t, *_), rt in NESTED_REFERENCES.items() if t in names]
+    uses = reduce(DataFrame.unionByName, [_key_uses(cat, t) for t in dict.fromkeys([*names, *parents])])
+    keys = uses.groupBy("space", "key").agg(F.count_if("owned").alias("owners"), F.min("stored").alias("low"), F.max("stored").alias("high"))
+    at_fault = keep(keys.where("owners = 0 or (owners > 1 and (low is null or low <> high))").select(
+        "space", "key", (F.col("owners") > 0).alias("owned")), "keys_at_fault")
+    parts = [uses.where(F.col("table_name").isin(names) & F.col("column_name").isNotNull()).join(at_fault, ["space", "key", "owned"], "left_semi").select(
+        "table_name", "row_key", F.when(F.col("owned"), "unique").otherwise("reference").alias("rule"), "column_name", "value")]
     for t in names:
-        df = cat.table(t)
-        checks = _row_rules(t)
-        if checks:
-            failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-            parts.append(df.select(F.col("id").cast("string").alias("row_key"), F.explode(failed).alias("x")).select(
-                F.lit(t).alias("table_name"), "row_key", "x.rule", "x.column_name", "x.value"))
-        for c in UNIQUE.get(t, []):
-            keyed = df.where(F.col(c).isNotNull()).select("id", F.col(c).alias("__key"), F.xxhash64(*df.columns).alias("__row"))
-            keyed = keyed.distinct() if t in COPY_KEYS else keyed
-            repeated = keyed.groupBy("__key").count().where("count > 1")
-            parts.append(keyed.join(repeated, "__key", "left_semi").select(
-                F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("unique").alias("rule"),
-                F.lit(c).alias("column_name"), F.col("__key").cast("string").alias("value")))
-    for (t, c), (rt, rc) in REFERENCES.items():
-        if t not in names:
-            continue
-        child = cat.table(t).where(F.col(c).isNotNull()).select("id", c)
-        parent = cat.table(rt).select(F.col(rc).alias("__ref")).distinct()
-        dangling = child.join(parent, child[c] == parent["__ref"], "left_anti")
-        parts.append(dangling.select(F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"),
-                                     F.lit("reference").alias("rule"), F.lit(c).alias("column_name"),
-                                     F.col(c).cast("string").alias("value")))
-    for (t, items, c), rt in NESTED_REFERENCES.items():
-        if t not in names:
-            continue
-        child = cat.table(t).select("id", F.explode(f"{items}.{c}").alias("__ref")).where("__ref is not null")
-        parts.append(child.join(cat.table(rt).select(F.col("id").alias("__ref")).distinct(), "__ref", "left_anti").select(
-            F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("reference").alias("rule"),
-            F.lit(f"{items}.{c}").alias("column_name"), F.col("__ref").cast("string").alias("value")))
-    # An order's address must be one of its user's addresses.
-    if "market_orders" in names:
-        users = cat.table("app_users").select(F.col("id").alias("__uid"), F.col("addresses.id").alias("__ids"))
-        o = cat.table("market_orders").select("id", "user_id", "address_id")
-        bad = o.join(users, o["user_id"] == users["__uid"], "left").where(
-            ~F.coalesce(F.array_contains("__ids", F.col("address_id")), F.lit(False)))
-        parts.append(bad.select(F.lit("market_orders").alias("table_name"), F.col("id").cast("string").alias("row_key"),
-                                F.lit("reference").alias("rule"), F.lit("address_id").alias("column_name"),
-                                F.col("address_id").cast("string").alias("value")))
+        failed = F.filter(F.array(*_row_rules(t)), lambda x: x.isNotNull())
+        parts.append(cat.table(t).select(F.lit(t).alias("table_name"), F.col("id").cast("string").alias("row_key"), F.explode(failed).alias("x")).select(
+            "table_name", "row_key", "x.rule", "x.column_name", "x.value"))
     return conform(reduce(DataFrame.unionByName, parts), CONSTRAINT_VIOLATIONS).distinct()
 
 

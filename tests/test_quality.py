@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from haat.operators.rows import top_stored
 from haat.plans import products, quality
 from haat.sources import requests as rq
 from tests.test_changes import ADDRESS, AGENT, ASSIGNMENT, PACKS, PRODUCT, STORED_ORDER, USER
@@ -37,6 +38,24 @@ def test_constraint_violations_find_each_broken_rule(spark):
     }
 
 
+def test_keys_of_stored_copies_are_not_repeated(spark):
+    """Made-up tables: one order is stored three times, another id belongs to two different orders."""
+    other = dict(STORED_ORDER, id=2, order_number="H00-20240110-0002")
+    cat = catalog(spark, app_users=[USER], agents=[AGENT, dict(AGENT, id=99)],
+                  market_orders=[STORED_ORDER] * 3 + [other, dict(other, order_number="H00-20240110-0009")])
+    got = {(r.table_name, r.row_key, r.rule, r.column_name) for r in quality.constraint_violations(cat).collect()}
+    assert got == {("market_orders", "2", "unique", "id"), ("agents", str(AGENT["id"]), "unique", "mobile"), ("agents", "99", "unique", "mobile")}
+
+
+def test_pages_count_stored_copies_once(spark):
+    """Made-up rows in which copies of the newest fill the first pages."""
+    rows = spark.createDataFrame([(9, 5)] * 40 + [(None, 4)] * 30 + [(k, k) for k in (3, 3, 2, 1)], "id int, t int")
+    for limit, offset, want in ((3, 0, [9, None, 3]), (2, 2, [3, 2]), (9, 0, [9, None, 3, 2, 1])):
+        page = top_stored(rows, "id", [F.col("t").desc()], limit, offset)
+        assert [r.id for r in page.orderBy("position").collect()] == want
+    assert top_stored(rows.limit(0), "id", [F.col("t").desc()], 3).count() == 0
+
+
 def test_deletes_cascade_null_or_refuse(spark):
     idle = dict(USER, id=9, mobile="+915000000009", is_active=False, addresses=[dict(ADDRESS, id=300)])
     cat = catalog(spark, app_users=[USER, idle], market_orders=[STORED_ORDER], market_order_lines=[LINE, LINE],
