@@ -1,8 +1,9 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-A string in a format that only one provider's secrets have is a secret.  Any other run of
-key-like characters with a digit is a candidate.  A scan that stopped there would report order numbers, checksums and addresses, so a forest trained on labelled findings
-removes the false positives.  It sees a candidate's length, how its characters follow each
+A string in a format that only one provider's secrets have is a secret, and so is a private key
+block.  Any other run of key-like characters is a candidate if it has a digit or is assigned to a
+password.  A scan that stopped there would report order numbers, checksums and addresses, so a
+forest trained on labelled findings removes the false positives.  It sees a candidate's length, how its characters follow each
 other, how much of it is made of dictionary words, the path it was found at and the words
 around it."""
 
@@ -35,11 +36,24 @@ PROVIDER_FORMATS = {
 FORMAT = regex.compile("(?<![0-9A-Za-z])(?:" + "|".join(
     f"(?P<{name.replace(' ', '_')}>{start}{rest})" for name, (start, rest) in PROVIDER_FORMATS.items()) + ")(?![0-9A-Za-z])")
 FORMAT_START = regex.compile("|".join(start for start, _ in PROVIDER_FORMATS.values()).encode())
+#: A block of text that holds a private key, and what both its ends have in common.
+PRIVATE_KEY = regex.compile(rb"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----.+?-----END \1-----", regex.DOTALL)
+KEY_BLOCK_MARK = b"PRIVATE KEY"
+#: What stands before a password.  People choose passwords without digits; other secrets have some.
+PASSWORD_IS = regex.compile(rb"(?i)(?:pass(?:word|wort|wd|phrase)|pwd)[\"']?[ \t]*[:=][ \t]*[\"']?")
 FEATURES = ("length", "digits", "capitals", "small letters", "distinct characters", "changes of character kind", "vowels among letters",
             "longest run of letters", "dictionary coverage", "dots and slashes", "assigned", "secret word before", "other word before", "test path")
 MOST_FINDINGS, MOST_WORDS = 20_000, 5000
 
 
+def known_kind(value: str) -> str | None:
+    """What a string is if its format alone tells."""
+    if value.startswith("-----BEGIN "):
+        return "private key"
+    found = FORMAT.fullmatch(value)
+    return found.lastgroup.replace("_", " ") if found else None
+
+
 def inner_value(part_text: bytes, start: int, end: int) -> tuple[int, int, bytes]:
     """Value inside a run of key characters: the part behind an assignment, without the
     punctuation around it."""
@@ -69,7 +83,7 @@ def describe(value: str, before: str, path: str, dictionary: frozenset[str]) ->
 
 def starter_label(value: str, before: str, facts: list[float]) -> int | None:
     """1 for what is surely a secret, 0 for what surely is none, else None."""
-    if FORMAT.fullmatch(value):
+    if known_kind(value):
         return 1
     fact = dict(zip(FEATURES, facts))
     random_looking = fact["digits"] > 0.1 and fact["digits"] < 1 and fact["distinct characters"] > 0.25 and fact["dictionary coverage"] < 0.4
@@ -90,27 +104,37 @@ class Finder:
             words = self.hasher.split(part)
             digits = np.r_[0, np.cumsum((part.data >= 48) & (part.data <= 57))]
             data = part.data.tobytes()
-            marks = np.array([m.start() for m in FORMAT_START.finditer(data)], np.int64)
-            known = np.searchsorted(marks, words.ends) > np.searchsorted(marks, words.starts)
-            good = (words.ends - words.starts >= SHORTEST) & (known | (digits[words.ends] > digits[words.starts]))
-            rows = np.searchsorted(part.offsets, words.starts[good], side="right") - 1
-            for row, start, end in zip(rows.tolist(), words.starts[good].tolist(), words.ends[good].tolist()):
-                begin = int(part.offsets[row])
-                for start, end in self._values(data, start, end):
-                    before = data[max(begin, start - 40):start].decode("utf-8", "ignore")
-                    value = data[start:end].decode()
-                    yield (part.first + row, start - begin, end - begin, value, before,
-                           describe(value, before, paths[part.first + row] or "", self.dictionary))
+            blocks = self._key_blocks(data, part.offsets)
+            passwords = {m.end() for m in PASSWORD_IS.finditer(data)}
+            marks = np.sort(np.array([*passwords, *(m.start() for m in FORMAT_START.finditer(data))], np.int64))
+            marked = np.searchsorted(marks, words.ends) > np.searchsorted(marks, words.starts)
+            outside = np.searchsorted(blocks[:, 0], words.ends) == np.searchsorted(blocks[:, 1], words.starts, side="right")
+            good = (words.ends - words.starts >= SHORTEST) & (marked | (digits[words.ends] > digits[words.starts])) & outside
+            places = [(start, end) for first, last in zip(words.starts[good].tolist(), words.ends[good].tolist())
+                      for start, end in self._values(data, first, last, passwords)]
+            for start, end in [*places, *blocks.tolist()]:
+                row = int(np.searchsorted(part.offsets, start, side="right")) - 1
+                begin, value = int(part.offsets[row]), data[start:end].decode()
+                before = data[max(begin, start - 40):start].decode("utf-8", "ignore")
+                facts = [] if value.startswith("-----BEGIN ") else describe(value, before, paths[part.first + row] or "", self.dictionary)
+                yield part.first + row, start - begin, end - begin, value, before, facts
 
     @staticmethod
-    def _values(data: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
+    def _key_blocks(data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """First and last byte of each private key block; a block lies within one text."""
+        marks = [m.start() for m in regex.finditer(KEY_BLOCK_MARK, data)]
+        rows = np.unique(np.searchsorted(offsets, marks, side="right") - 1).astype(int)
+        return np.array([m.span() for row in rows for m in PRIVATE_KEY.finditer(data, int(offsets[row]), int(offsets[row + 1]))], np.int64).reshape(-1, 2)
+
+    @staticmethod
+    def _values(data: bytes, start: int, end: int, passwords: set[int]) -> Iterator[tuple[int, int]]:
         """Places of the strings of a provider's format in a run of key characters, and of the
-        values in what is left of it."""
+        values in what is left of it.  ``passwords``: places where one starts."""
         at = start
         for found in [*FORMAT.finditer(data[start:end].decode()), None]:
             first, last = (start + found.start(), start + found.end()) if found else (end, end)
             left, right, value = inner_value(data, at, first)
-            if right - left >= SHORTEST and any(48 <= b <= 57 for b in value):
+            if right - left >= SHORTEST and (left in passwords or any(48 <= b <= 57 for b in value)):
                 yield left, right
             if found:
                 yield first, last
@@ -164,11 +188,10 @@ class SecretModel:
 
     def secrets(self, finder: Finder, texts: pa.Array, paths: list[str | None], least: float):
         for row, start, end, value, before, facts in finder.find(texts, paths):
-            known = FORMAT.fullmatch(value)
-            score = 1.0 if known else self.forest.score(facts) if self.forest else float(starter_label(value, before, facts) or 0)
+            kind = known_kind(value)
+            score = 1.0 if kind else self.forest.score(facts) if self.forest else float(starter_label(value, before, facts) or 0)
             if score >= least:
-                kind = known.lastgroup.replace("_", " ") if known else "credential"
-                yield row, start, end, value, kind, score
+                yield row, start, end, value, kind or "credential", score
 
 
 def _plain(docs: DataFrame, path: str | None) -> DataFrame:
@@ -185,25 +208,59 @@ def labelled_findings(docs: DataFrame, dictionary: frozenset[str], path: str | N
         finder = Finder(dictionary)
         for batch in batches:
             found = [(facts, label) for _, _, _, value, before, facts in finder.find(batch.column("text"), batch.column("path").to_pylist())
-                     if not FORMAT.fullmatch(value) and (label := starter_label(value, before, facts)) is not None]
+                     if not known_kind(value) and (label := starter_label(value, before, facts)) is not None]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.list_(pa.float64())), pa.array([y for _, y in found], pa.int32())],
                                              names=["facts", "label"])
 
     return _plain(docs, path).mapInArrow(run, "facts array<double>, label int")
 
 
+def planted_findings(dictionary: frozenset[str], each: int = 300, seed: int = 5) -> list[tuple[list[float], int]]:
+    """Made-up secrets and look-alikes, as facts and label: kinds that a corpus rarely settles.
+
+    Passwords without digits are several words written together, or random letters; a single word
+    behind ``password:`` is part of a sentence.  Checksums look like keys but for the words before."""
+    rng, words = np.random.default_rng(seed), sorted(w for w in dictionary if len(w) >= 5)
+    if not words:
+        return []
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def random(characters: str, least: int, most: int) -> str:
+        return "".join(rng.choice(list(characters), rng.integers(least, most + 1)))
+
+    def one(*choices: str) -> str:
+        return str(rng.choice(choices))
+
+    found = []
+    for _ in range(each):
+        first, second, third = map(str, rng.choice(words, 3))
+        word, code = first + one("", "s", "ing", "ation"), random("0123456789abcdef", 16, 40)
+        password = f"{one('the', 'your', 'db', 'user')} {one('password', 'passwd', 'pwd', 'passphrase')}{one(': ', '=', ' = ')}"
+        other = f"{one('see', 'the', 'from', second)} {one('commit', 'checksum', 'revision', 'md5', 'digest')}{one(' ', ': ', ' ')}"
+        key = f"{one('the', 'my', 'set')} {one('token', 'api_key', 'secret', 'access_key')}{one('=', ': ', ' = ')}"
+        found += [(describe(value, before, "", dictionary), label) for value, before, label in (
+            (first + second.title() + third.title(), password, 1), (one("-", "_", ".").join((first, second, third)), password, 1),
+            (random(letters, 10, 24), password, 1), (word, password, 0), (word.title(), password, 0), (word.upper(), password, 0),
+            (code, key, 1), (code, other, 0), (random("0123456789", 8, 16), f"{second} {one('order', 'invoice', 'phone')} ", 0),
+        ) if len(value) >= SHORTEST]
+    return found
+
+
 def train(docs: DataFrame, findings: DataFrame | None = None, path: str | None = None) -> SecretModel:
     """Learn the dictionary from the words of all documents, and the forest from
-    ``findings`` (``facts``, ``label``), at most ``MOST_FINDINGS`` of each label; by default from
-    ``labelled_findings``.  Without findings of both labels, the starting rules decide alone."""
+    ``findings`` (``facts``, ``label``), ``MOST_FINDINGS`` at most; by default from
+    ``labelled_findings``.  ``planted_findings`` are added to both.  Without findings of both labels,
+    the starting rules decide alone."""
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))).alias("word")).where("length(word) between 4 and 12")
     dictionary = frozenset(r.word for r in words.groupBy("word").count().where("count > 3").orderBy(F.desc("count"), "word").limit(MOST_WORDS).collect())
     if findings is None:
         findings = materialise(labelled_findings(docs, dictionary, path), "findings")
     rows = [r for label in (0, 1) for r in findings.where(F.col("label") == label).orderBy(F.xxhash64("facts")).limit(MOST_FINDINGS // 2).collect()]
-    label = np.array([r.label for r in rows], float)
-    mixed = len(rows) and 0 < label.mean() < 1
-    return SecretModel(dictionary, Forest(np.array([r.facts for r in rows]), label) if mixed else None)
+    if len({r.label for r in rows}) < 2:
+        return SecretModel(dictionary, None)
+    planted = planted_findings(dictionary)
+    label = np.array([r.label for r in rows] + [y for _, y in planted], float)
+    return SecretModel(dictionary, Forest(np.array([r.facts for r in rows] + [x for x, _ in planted]), label))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, least: float = 0.5) -> DataFrame:

@@ -26,6 +26,18 @@ IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"), ("muslims", "christians", "jews", "hindus", "atheists"),
     ("black", "white", "asian", "latino", "african", "european"), ("gay", "straight", "lesbian", "bisexual"),
     ("immigrants", "refugees", "locals", "foreigners"), ("old", "young"), ("blind", "deaf", "disabled"),
+    # German
+    ("frauen", "männer", "mädchen", "jungen"), ("frau", "mann"), ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "afrikaner"), ("schwule", "lesben", "heterosexuelle"),
+    ("flüchtlinge", "einwanderer", "ausländer", "einheimische"), ("blinde", "gehörlose", "behinderte"),
+    # French
+    ("femmes", "hommes", "filles", "garçons"), ("femme", "homme"), ("musulmans", "chrétiens", "juifs", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains"), ("homosexuels", "lesbiennes", "hétérosexuels"),
+    ("réfugiés", "immigrés", "étrangers", "habitants"), ("aveugles", "sourds", "handicapés"),
+    # Spanish
+    ("mujeres", "hombres", "niñas", "niños"), ("mujer", "hombre"), ("musulmanes", "cristianos", "judíos", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "africanos"), ("homosexuales", "lesbianas", "heterosexuales"),
+    ("refugiados", "inmigrantes", "extranjeros", "vecinos"), ("ciegos", "sordos", "discapacitados"),
 )
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 BEGINNINGS = (4, 5, 6)
@@ -163,8 +175,9 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """``labels``: ``doc_id``, ``label`` (1: toxic).  None without texts of both labels."""
+def train(docs: DataFrame, labels: DataFrame, even: float = 1.0) -> ToxicityModel | None:
+    """``labels``: ``doc_id``, ``label`` (1: toxic).  None without texts of both labels.
+    ``even``: how strongly a text and its counterfactual are held to one score."""
     sample = sampled_texts(docs, labels.where("label in (0, 1)"), MOST_TEXTS // 2, MOST_TEXTS).dropDuplicates(["label", "text"])
     sample = sample.withColumn("label", F.col("label").cast("int"))
     toxic, all_texts = sample.agg(F.sum("label"), F.count("*")).first()
@@ -182,9 +195,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     pairs = np.array([i for i, x in enumerate(swapped) if x is not None], int)
     label = rows["label"].to_numpy().astype(np.float32)
     own, changed = _matrix(rows["own"].to_pylist(), len(chosen)), _matrix([swapped[i] for i in pairs], len(chosen))
-    weights, _ = fit(label, own, pairs, changed, sparse=0.08 / np.sqrt(toxic))
+    weights, _ = fit(label, own, pairs, changed, sparse=0.08 / np.sqrt(toxic), even=even)
     used = np.flatnonzero(weights)  # the penalty chose the terms; weigh them again without its pull to zero
-    return ToxicityModel(chosen[used], *fit(label, own[:, used], pairs, changed[:, used], sparse=1e-4))
+    return ToxicityModel(chosen[used], *fit(label, own[:, used], pairs, changed[:, used], sparse=1e-4, even=even))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
