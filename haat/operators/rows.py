Share counted, parsed and numbered rows when a request log is applied (refresh_daily_finance)

Symptom: refresh_daily_finance read the request log once for nearly every table it changes and ran out of driver memory on plans that repeat the same steps.
Evidence: Numbering read its input four times, and numbers on top of numbers sixteen times; add-batch and add-expense requests were parsed anew for each table. Spark's event log over sf0.1 showed 1,475,890 rows read.
Fix: Numbering filters missing times first, so all its levels share one count; the log is stored by kind of request; judged batches and expenses, issued numbers and new address ids are written once and read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1437 -> 1127 s, shuffle 1.95 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 1.45 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 541 -> 541 MB; at 6 GB of input CPU 4499 -> 2541 s, shuffle 13.40 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 28.55 -> 8.22 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 2136 -> 1126 s, shuffle 1.94 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 1.43 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -45,7 +45,8 @@ def positions(df: DataFrame, order: list[Column], name: str = "position", partit
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.withColumn(name, F.row_number().over(w))
     names = [f"__piece{i}" for i in range(len(pieces))]
-    cut = df.withColumns(dict(zip(names, pieces)))
+    # The joins below leave out rows without a key or piece.  Left out here, the counts of all levels are one step.
+    cut = df.withColumns(dict(zip(names, pieces))).where(reduce(Column.__and__, [F.col(c).isNotNull() for c in keys + names]))
     counts = cut.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("__n"))
     starts = None
     for depth in range(len(names)):

@@ -54,12 +54,18 @@ def write_tables(root: str, version: str, tables: dict[str, DataFrame],
     return written
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+def keep(df: DataFrame, name: str, split_by: str | None = None) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.  For a step from which several
-    tables derive: none of them repeats its work, or depends on an executor that may be lost."""
+    tables derive: none of them repeats its work, or depends on an executor that may be lost.
+
+    ``split_by`` is a text column with few values.  Whoever asks for one of them reads only its rows.
+    An empty text comes back as null."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if split_by:
+        df.hint("rebalance", split_by).write.partitionBy(split_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def commit(spark: SparkSession, root: str, version: str, names: list[str]) -> None:

@@ -167,3 +167,12 @@ def test_bucketed_positions_equal_a_global_numbering(spark):
     assert {r.id: r.position for r in got} == {r[0]: i + 1 for i, r in enumerate(ranked)}
     levels = positions(df, [F.col("t"), F.col("id")], pieces=time_pieces("t")).collect()
     assert {r.id: r.position for r in levels} == {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+
+
+def test_numbering_counts_its_rows_once_and_leaves_out_those_without_a_time(spark, scratch):
+    rows = [(i, None if i == 3 else T0 + dt.timedelta(minutes=7 * i)) for i in range(40)]
+    spark.createDataFrame(rows, "id int, t timestamp").write.parquet(f"{scratch}/rows")
+    numbered = positions(spark.read.parquet(f"{scratch}/rows"), [F.col("t"), F.col("id")], pieces=time_pieces("t"))
+    assert {r.id: r.position for r in numbered.collect()} == {i: i + (i < 3) for i in range(40) if i != 3}
+    final = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2  # one to count the rows of all pieces, one to number them

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haat.plans import jobs, orders
 from haat.sources.catalog import Catalog
-from haat.sources.versions import committed_versions, latest_version, read_version, write_tables
+from haat.sources.versions import committed_versions, keep, latest_version, read_version, write_tables
 from haat.streaming.jobs import stream_job_updates
 from tests.rows import spark_rows
 
@@ -26,6 +26,15 @@ def test_a_version_is_visible_only_after_its_commit(spark, scratch):
     assert committed_versions(spark, scratch).count() == 1
 
 
+def test_kept_rows_are_read_by_kind(spark):
+    rows = [("order", 1, "a"), ("cart", 2, "b"), (None, 3, "c"), ("order", 4, None)]
+    table = spark.createDataFrame(rows, "kind string, seq bigint, body string")
+    kept = keep(table, "requests", split_by="kind")
+    assert kept.columns == table.columns and spark_rows(kept) == spark_rows(table)
+    assert "PartitionFilters: [isnotnull(kind" in kept.where("kind = 'order'")._jdf.queryExecution().executedPlan().toString()
+    assert keep(table.limit(0), "requests", split_by="kind").count() == 0
+
+
 def test_order_documents_round_trip_through_json(spark, sf001, scratch):
     cat = Catalog(spark, sf001)
     path = os.path.join(scratch, "docs")
