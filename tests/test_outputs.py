@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from haat.sources.catalog import Catalog
 from haat.sources.versions import committed_versions, keep, latest_version, read_version, write_tables
 from haat.streaming.jobs import stream_job_updates
 from tests.rows import spark_rows
+from tests.test_changes import STORED_ORDER, USER
+from tests.tiny import catalog
 
 
 def test_a_version_is_visible_only_after_its_commit(spark, scratch):
@@ -35,6 +38,20 @@ def test_kept_rows_are_read_by_kind(spark):
     assert keep(table.limit(0), "requests", split_by="kind").count() == 0
 
 
+def test_order_documents_move_plain_lines_and_keep_odd_orders(spark, sf001):
+    order = dict(STORED_ORDER, history=None)
+    line = {"id": 1, "order_id": 2, "product_name": "Beans"}
+    cat = catalog(spark, app_users=[USER, dict(USER, id=8, addresses=None)], market_order_lines=[dict(line, id=3), line, line],
+                  market_orders=[dict(order, id=1, user_id=99), dict(order, id=2, user_id=7), dict(order, id=3, user_id=8), dict(order, id=2, user_id=7)])
+    found = {d.id: d for d in orders.order_details(cat).collect()}
+    assert {i: (d.mobile, d.address and d.address.city, [x.id for x in d["items"]], d.history) for i, d in found.items()} == {
+        1: (None, None, [], []), 2: (USER["mobile"], USER["addresses"][0]["city"], [1, 3], []), 3: (USER["mobile"], None, [], [])}
+    plan = orders.order_details(Catalog(spark, sf001))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("buf#" in columns for columns in shuffled)
+
+
 def test_order_documents_round_trip_through_json(spark, sf001, scratch):
     cat = Catalog(spark, sf001)
     path = os.path.join(scratch, "docs")
