@@ -40,6 +40,17 @@ def test_recall_holds_with_many_lists(spark, monkeypatch):
     assert hits >= 0.9 * 10 * 30
 
 
+def test_search_measures_a_centroid_once_for_each_query(monkeypatch):
+    rng = np.random.default_rng(2)
+    centroids, queries = (np.float32(rng.normal(size=(n, 8))) for n in (300, 40))
+    graph, measured, einsum = neighbours.CentroidGraph(centroids), [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda *args: measured.append(einsum(*args)) or measured[-1])
+    found, far = graph.search(queries, 20)
+    assert sum(x.size for x in measured) <= len(queries) * len(centroids)
+    assert np.allclose(far, np.sqrt(((queries[:, None] - centroids[found]) ** 2).sum(2)), atol=1e-3)
+    assert (np.diff(far) >= 0).all() and all(len(set(row)) == 20 for row in found.tolist())
+
+
 def test_small_and_empty_tables(spark):
     table = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (3, [4.0])], SCHEMA)
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(table, table.where("vec_id = 2")).orderBy("rank").collect()] == [
